@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.config import TOP_N
+from ratewise.session import ship_by_value
+
+ship_by_value(__name__)
 
 RECS_TYPE = "array<struct<item_index:int,rating:float>>"
 
@@ -133,8 +136,8 @@ def recommend(
         pairs = pairs_left.join(F.broadcast(item_blocks), "block")
     else:
         pairs = pairs_left.join(item_blocks, "block")
-    run, schema = _score_blocks(n)
-    scored = pairs.select("users", "items").mapInArrow(run, schema)
+    run, _ = _score_blocks(n)
+    scored = pairs.select("users", "items").mapInArrow(run, f"id int, recs {RECS_TYPE}")
     if n_item_blocks > 1:
         # Merge the per-block lists of each user: at most n per item block.
         merged = scored.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))

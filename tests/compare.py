@@ -34,6 +34,13 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist(), digits)
+    if isinstance(v, str) and v[:1] in "[{":
+        import json
+
+        try:
+            return ("json", _norm(json.loads(v), digits))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
