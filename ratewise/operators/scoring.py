@@ -110,13 +110,36 @@ def _blocks(factors: DataFrame, size: int, name: str) -> DataFrame:
     )
 
 
+class Catalogue:
+    """Item factors packed into blocks once, for repeated scoring (for example
+    once per micro-batch of a stream with a fixed model)."""
+
+    def __init__(self, item_factors: DataFrame, item_block_size: int = 4096,
+                 broadcast_limit_bytes: int = 256 * 1024 * 1024, persist: bool = False):
+        stats = item_factors.agg(
+            F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"), F.max(F.size("features")).alias("rank")
+        ).first()
+        self.n_items = int(stats["n"] or 0)
+        self.n_blocks = (int(stats["max_id"]) // item_block_size + 1) if self.n_items else 0
+        self.blocks = _blocks(item_factors, item_block_size, "items")
+        if persist:
+            self.blocks = self.blocks.persist()
+        # Size check: broadcast the packed catalogue only when it is small.
+        catalogue_bytes = self.n_items * (int(stats["rank"] or 0) * 4 + 16)
+        self.broadcast = catalogue_bytes <= broadcast_limit_bytes
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+
 def recommend(
     user_factors: DataFrame,
-    item_factors: DataFrame,
+    item_factors: DataFrame | None = None,
     n: int = TOP_N,
     user_block_size: int = 4096,
     item_block_size: int = 4096,
     broadcast_limit_bytes: int = 256 * 1024 * 1024,
+    catalogue: Catalogue | None = None,
 ) -> DataFrame:
     """Top-``n`` items for every row of ``user_factors``.
 
@@ -124,21 +147,17 @@ def recommend(
     best first, equal ratings ordered by higher item_index, each list holding
     ``min(n, items)`` distinct items. Users with no factors are simply absent.
     """
-    stats = item_factors.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"), F.max(F.size("features")).alias("rank")).first()
-    if not stats["n"]:
+    if catalogue is None:
+        catalogue = Catalogue(item_factors, item_block_size, broadcast_limit_bytes)
+    if not catalogue.n_items:
         return user_factors.sparkSession.createDataFrame([], f"id int, recommendations {RECS_TYPE}")
-    n_item_blocks = int(stats["max_id"]) // item_block_size + 1
-    item_blocks = _blocks(item_factors, item_block_size, "items")
     user_blocks = _blocks(user_factors, user_block_size, "users").withColumnRenamed("block", "ublock")
-    catalogue_bytes = int(stats["n"]) * (int(stats["rank"] or 0) * 4 + 16)
-    pairs_left = user_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
-    if catalogue_bytes <= broadcast_limit_bytes:
-        pairs = pairs_left.join(F.broadcast(item_blocks), "block")
-    else:
-        pairs = pairs_left.join(item_blocks, "block")
+    pairs_left = user_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(catalogue.n_blocks - 1))))
+    items = F.broadcast(catalogue.blocks) if catalogue.broadcast else catalogue.blocks
+    pairs = pairs_left.join(items, "block")
     run, _ = _score_blocks(n)
     scored = pairs.select("users", "items").mapInArrow(run, f"id int, recs {RECS_TYPE}")
-    if n_item_blocks > 1:
+    if catalogue.n_blocks > 1:
         # Merge the per-block lists of each user: at most n per item block.
         merged = scored.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
         ordered = F.sort_array(F.transform("recs", lambda e: F.struct((-e["rating"]).alias("r"), (-e["item_index"]).alias("i"))))
