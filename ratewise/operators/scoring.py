@@ -168,6 +168,14 @@ def recommend(
     return scored.select(F.col("id"), F.col("recs").cast(RECS_TYPE).alias("recommendations"))
 
 
+def recommendations_json(lists: F.Column) -> F.Column:
+    """JSON text ``[{"item_index":I,"rating":R},...]`` of a list of entries.
+    Ratings are written with the digits of their exact value, so the parsed
+    number equals the FLOAT rating."""
+    exact = F.transform(lists, lambda e: F.struct(e["item_index"].alias("item_index"), e["rating"].cast("double").alias("rating")))
+    return F.to_json(exact)
+
+
 def explode_recommendations(recs: DataFrame, list_col: str = "recommendations") -> DataFrame:
     """One row per list entry with its 1-based ``rank``."""
     return recs.select(

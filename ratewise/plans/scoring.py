@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewise.config import TOP_N
 from ratewise.functions.text import split_bucket, strip_unicode_space
 from ratewise.operators import ratings as rops
-from ratewise.operators.scoring import explode_recommendations, predict_pairs, recommend
+from ratewise.operators.scoring import explode_recommendations, predict_pairs, recommend, recommendations_json
 from ratewise.sources.model_store import ModelBundle, load_bundle
 from ratewise.sources.tables import read_table
 
@@ -128,8 +128,9 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
 
 def serialize_lists(lists: DataFrame) -> DataFrame:
     """(UserId, recommendations) with the list rendered as the stored JSON text
-    ``[{"item_index":I,"rating":R},...]``."""
-    return lists.select("UserId", F.to_json("recommendations").alias("recommendations"))
+    ``[{"item_index":I,"rating":R},...]``. Ratings are written with the digits
+    of their exact value, so the parsed number equals the FLOAT rating."""
+    return lists.select("UserId", recommendations_json(F.col("recommendations")).alias("recommendations"))
 
 
 def serialize_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
