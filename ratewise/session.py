@@ -68,3 +68,36 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class state_partitions:
+    """Context manager: start a stateful streaming query with ``n`` state
+    partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint. Each partition costs a state commit per micro-batch, so the
+    count should follow the size of the state, not the session default. The
+    query clones the session configuration when it starts, so the previous
+    value is restored right after ``start()``. ``n=None`` uses the cluster's
+    default parallelism.
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None = None, extra: dict | None = None):
+        self.spark = spark
+        self.settings = {"spark.sql.shuffle.partitions": str(n or spark.sparkContext.defaultParallelism), **(extra or {})}
+        self.previous = {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.previous[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.previous.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False

@@ -3,19 +3,14 @@ deduplication of re-sent messages, and hourly activity per event-time hour."""
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratewise.config import ALLOWED_LATENESS_SECONDS
 from ratewise.operators import events as ev
-from ratewise.session import ship_by_value
-from ratewise.sources.sinks import overwrite_partitions
-
-ship_by_value(__name__)
+from ratewise.operators.latest import latest_per_key
+from ratewise.session import state_partitions
+from ratewise.sources.sinks import overwrite_partitions, upsert_buckets
 
 EVENT_COLUMNS = ["msg_id", "topic_partition", "topic_offset", "ts", "UserId", "ProductId", "Score", "Time"]
 
@@ -50,41 +45,40 @@ def start_ingest(messages: DataFrame, events_path: str, quarantine_path: str, ch
     return writer.start()
 
 
-DEDUP_OUTPUT = "msg_id long, ts timestamp, UserId string, ProductId string, Score float, Time long"
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of an event the first time its key is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.sort_values(["ts", "msg_id"], kind="stable").iloc[:1]
-            if best is None or (top["ts"].iloc[0], top["msg_id"].iloc[0]) < (best["ts"].iloc[0], best["msg_id"].iloc[0]):
-                best = top
-    if best is not None:
-        state.update((True,))
-        yield best[["msg_id", "ts", "UserId", "ProductId", "Score", "Time"]]
+DEDUP_COLUMNS = ["msg_id", "ts", "UserId", "ProductId", "Score", "Time"]
 
 
-def start_dedupe(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None):
+def start_dedupe(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+                 n_state_partitions: int | None = None):
     """Start the deduplication stream.
 
-    Valid events are keyed by (UserId, ProductId, Score, Time). Keyed state in
-    the state store remembers every key already emitted, across micro-batches
-    and restarts, so only the first arrival of each event is appended to the
-    Parquet output (a file sink, exactly once with the checkpoint). Within a
-    micro-batch the earliest copy (smallest ts, then msg_id) wins.
+    Valid events are keyed by (UserId, ProductId, Score, Time). A streaming
+    aggregation keeps, per key in the state store, the earliest arrival
+    (smallest ts, then msg_id) and the first and last micro-batch times that
+    saw the key; the state survives restarts through the checkpoint. Each
+    micro-batch appends only the keys it saw for the first time (first time =
+    last time = this batch), so copies arriving later are dropped however late
+    they come. Output partitions are keyed by micro-batch id and written by
+    dynamic overwrite, so a replayed batch rewrites the same rows.
     """
-    events = _decoded(messages).filter(ev.is_valid_event()).select("msg_id", "ts", "UserId", "ProductId", "Score", "Time")
-    firsts = events.groupBy("UserId", "ProductId", "Score", "Time").applyInPandasWithState(
-        _first_arrival, DEDUP_OUTPUT, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    # current_timestamp() is the micro-batch time, fixed per batch and kept in
+    # the offset log, so a replayed batch sees the same value.
+    events = _decoded(messages).filter(ev.is_valid_event()).select(*DEDUP_COLUMNS, F.current_timestamp().alias("seen_at"))
+    seen = events.groupBy(*ev.EVENT_KEY).agg(
+        F.min(F.struct("ts", "msg_id")).alias("first"),
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
     )
-    writer = firsts.writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("first_seen") == F.col("last_seen")).select(
+            F.col("first.msg_id").alias("msg_id"), F.col("first.ts").alias("ts"), *ev.EVENT_KEY, F.lit(batch_id).alias("batch_id")
+        )
+        overwrite_partitions(new, output_path, ["batch_id"])
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    with state_partitions(messages.sparkSession, n_state_partitions):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def counted_events(messages: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
@@ -108,22 +102,35 @@ def _hourly(messages: DataFrame, aggregates, lateness_seconds: int, future_slack
 
 
 def start_hourly(messages: DataFrame, output_path: str, checkpoint: str, aggregates, trigger: dict | None = None,
-                 lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600):
+                 lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600,
+                 n_state_partitions: int | None = None):
     """Start an hourly aggregation stream writing one row per hour to
     ``output_path``.
 
-    The aggregation runs in update mode; each micro-batch rewrites the
-    partitions (one per hour) of the hours it changed, so the table always
-    holds each hour's current totals and a replayed batch rewrites the same
-    values. An hour stops changing once it leaves the state.
+    The aggregation runs in update mode; each micro-batch merges the hours it
+    changed into the table (partitioned by day), so the table always holds
+    each hour's current totals and a replayed batch rewrites the same values.
+    An hour stops changing once the watermark drops it from the state.
     """
     hourly = _hourly(messages, aggregates, lateness_seconds, future_slack_seconds)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        keep = [c for c in rows.columns if c not in ("window_key", "batch_id")]
+        return latest_per_key(rows, ["window_key"], ["batch_id"], ["batch_id", *keep])
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch, output_path, ["window_key"])
+        # One partition per UTC day of the hour; only the days this batch
+        # changed are read back and rewritten.
+        day = F.floor(F.col("window_key") / F.lit(86400)).cast("int")
+        upsert_buckets(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_path, ["window_key"], 0, newest, bucket=day)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    # In update mode, evicting expired hours changes no output row, so no
+    # extra micro-batch runs just to advance the watermark; the next batch
+    # with data evicts them.
+    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with state_partitions(messages.sparkSession, n_state_partitions, no_idle_batches):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def hourly_activity_aggregates():
