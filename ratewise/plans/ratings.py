@@ -281,9 +281,8 @@ def score_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each distinct clean score, out-of-range values included."""
     clean = clean_ratings(spark, root)
     per_score = clean.groupBy("Score").agg(F.count(F.lit(1)).alias("n_ratings"))
-    # The grouped result has one row per distinct score value: small.
-    total = F.sum("n_ratings").over(Window.partitionBy())
-    return per_score.withColumn("share", F.col("n_ratings") / total)
+    total = per_score.agg(F.sum("n_ratings").alias("_total"))
+    return with_scalar(per_score, total).select("Score", "n_ratings", (F.col("n_ratings") / F.col("_total")).alias("share"))
 
 
 def top_reviewers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
