@@ -58,9 +58,21 @@ def split_bucket(user: Column, product: Column, salt: str, modulus: int) -> Colu
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(modulus)).cast("int")
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range of
+# Spark's DATE and TIMESTAMP types.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
+def in_timestamp_range(epoch_seconds: Column) -> Column:
+    return epoch_seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+
+
 def utc_day_of_seconds(epoch_seconds: Column) -> Column:
-    """UTC calendar date of an epoch-seconds value, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    """UTC calendar date of an epoch-seconds value, independent of session time
+    zone; null outside the representable date range."""
+    day = F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    return F.when(in_timestamp_range(epoch_seconds), day)
 
 
 def utc_day_of_timestamp(ts: Column) -> Column:

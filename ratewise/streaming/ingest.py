@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.config import ALLOWED_LATENESS_SECONDS
+from ratewise.functions.text import in_timestamp_range
 from ratewise.operators import events as ev
 from ratewise.operators.latest import latest_per_key
 from ratewise.session import state_partitions
@@ -83,12 +84,20 @@ def start_dedupe(messages: DataFrame, output_path: str, checkpoint: str, trigger
 
 def counted_events(messages: DataFrame, lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """Valid events with their UTC event-time hour, keeping those that arrived
-    at most ``lateness_seconds`` after the end of that hour."""
-    events = _decoded(messages).filter(ev.is_valid_event())
+    at most ``lateness_seconds`` after the end of that hour.
+
+    The test ts <= hour start + 1 h + lateness is written on whole seconds
+    and the sub-second remainder of ts, so no arithmetic on Time can overflow.
+    Event times outside Spark's timestamp range have no hour and are skipped.
+    """
+    events = _decoded(messages).filter(ev.is_valid_event() & in_timestamp_range(F.col("Time")))
     start = F.col("Time") - F.pmod(F.col("Time"), F.lit(3600))
-    counted = events.withColumn("window_key", start).filter(
-        F.unix_micros("ts") <= (F.col("window_key") + F.lit(3600 + lateness_seconds)) * F.lit(1_000_000)
-    )
+    micros = F.unix_micros("ts")
+    arrival_seconds = F.floor(micros / F.lit(1_000_000))
+    arrival_fraction = F.pmod(micros, F.lit(1_000_000))
+    horizon = arrival_seconds - F.lit(3600 + lateness_seconds)
+    on_time = (horizon < F.col("window_key")) | ((horizon == F.col("window_key")) & (arrival_fraction == 0))
+    counted = events.withColumn("window_key", start).filter(on_time)
     return counted.withColumn("window_start", F.timestamp_seconds("window_key"))
 
 
