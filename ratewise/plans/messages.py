@@ -11,6 +11,7 @@ from ratewise.functions.text import utc_day_of_seconds
 from ratewise.operators import events as ev
 from ratewise.operators import ratings as rops
 from ratewise.operators.scoring import dot
+from ratewise.plans.ratings import quarantine_rejected
 from ratewise.session import run_folder
 from ratewise.sources import sinks
 from ratewise.sources.model_store import load_bundle
@@ -180,12 +181,7 @@ def publish(reviews: DataFrame, sink: str, quarantine: str, topic: str = RATINGS
         sinks.write_kafka(messages.select("key", "value"), kafka_servers, topic)
     else:
         messages.write.mode("overwrite").parquet(sink)
-    rejected = checked.filter(F.col("reason").isNotNull()).join(
-        reviews.select("review_id", F.col("UserId").alias("raw_user"), F.col("ProductId").alias("raw_product"),
-                       F.col("Score").cast("string").alias("raw_score"), F.col("Time").alias("raw_time")),
-        "review_id",
-    )
-    rejected.select("review_id", "raw_user", "raw_product", "raw_score", "raw_time", "reason").write.mode("overwrite").parquet(quarantine)
+    quarantine_rejected(reviews, checked, quarantine)
 
 
 def publish_rating_events(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ratewise.operators import dictionary as dic
 from ratewise.operators import ratings as ops
 from ratewise.operators import split as spl
 from ratewise.plans.common import with_scalar
+from ratewise.session import run_folder
 from ratewise.sources.tables import read_table
 
 # Clean ratings in SQL: the score text read as a decimal number (ASCII white
@@ -152,9 +153,26 @@ def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_ratings(_reviews(spark, root))
 
 
+def quarantine_rejected(reviews: DataFrame, checked: DataFrame, path: str) -> None:
+    """Write the rejected reviews, raw fields and reason, to ``path``."""
+    raw = reviews.select(
+        "review_id",
+        F.col("UserId").alias("raw_user"),
+        F.col("ProductId").alias("raw_product"),
+        F.col("Score").cast("string").alias("raw_score"),
+        F.col("Time").alias("raw_time"),
+    )
+    rejected = checked.filter(F.col("reason").isNotNull()).select("review_id", "reason").join(raw, "review_id")
+    rejected.write.mode("overwrite").parquet(path)
+
+
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Each review with the reason it cannot become a rating message (null if valid)."""
-    return ops.validate_reviews(_reviews(spark, root)).select("review_id", "reason")
+    """Each review with the reason it cannot become a rating message (null if
+    valid); rejected reviews are also written to a quarantine table."""
+    reviews = _reviews(spark, root)
+    checked = ops.validate_reviews(reviews)
+    quarantine_rejected(reviews, checked, f"{run_folder(spark, 'validate_reviews')}/quarantine")
+    return checked.select("review_id", "reason")
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:

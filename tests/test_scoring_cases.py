@@ -16,6 +16,7 @@ FACTORS = "id int, features array<float>"
 
 
 def test_decode_cases(spark):
+    # Message texts made up for the test, including deliberately broken ones.
     cases = [
         ('{"UserId":"a","ProductId":"p","Score":5.0,"Time":1}', ("a", 5.0, 1, "p")),
         ("junk", (None, None, None, None)),
@@ -94,6 +95,7 @@ def test_unicode_space_is_stripped(spark):
 
 
 def test_lookup_statuses_and_display_rows(spark):
+    # Stored list texts and typed ids made up for the test, some malformed on purpose.
     stored = [
         ("a", '[{"item_index":2,"rating":6.0}]'),
         ("b", '[{"ProductId":"p9","Score":4.125}]'),

@@ -17,6 +17,7 @@ SMALL = TrainConfig(ranks=(2, 4), reg_params=(0.1,), num_folds=2, max_iter=5, nu
 
 
 def _reviews(spark, n_users=30, n_items=20, seed=5):
+    """Random reviews made up for the test."""
     rnd = random.Random(seed)
     rows = []
     rid = 0
@@ -83,3 +84,18 @@ def test_planted_factors_are_recovered(spark):
     mean = train_rows.agg(F.avg("Score")).first()[0]
     rmse_mean = test_rows.agg(F.sqrt(F.avg((F.col("Score") - F.lit(mean)) ** 2))).first()[0]
     assert rmse_model < 0.5 * rmse_mean
+
+
+def test_saved_model_gives_same_predictions(spark, scratch):
+    from pyspark.ml.recommendation import ALSModel
+
+    rows, folder = training.fit_model_rows(_reviews(spark), os.path.join(scratch, "models"), SMALL, rank=3, reg_param=0.1)
+    data = training.PreparedData(_reviews(spark), SMALL)
+    loaded = ALSModel.load(os.path.join(folder, "als"))
+    bundle = load_bundle(spark, folder)
+    by_mllib = {(r.user_index, r.item_index): r.prediction for r in loaded.transform(data.test).collect()}
+    by_bundle = {(r.user_index, r.item_index): r.prediction
+                 for r in predict_pairs(data.test, bundle.user_factors, bundle.item_factors).collect()}
+    assert by_mllib.keys() == by_bundle.keys() and by_mllib
+    assert all(abs(by_mllib[k] - by_bundle[k]) < 1e-4 for k in by_mllib)
+    assert rows.filter("side = 'user'").count() == bundle.user_factors.count()
