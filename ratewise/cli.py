@@ -45,7 +45,7 @@ def main(argv=None) -> int:
     t.add_argument("--folds", type=int, default=3)
     t.add_argument("--max-iter", type=int, default=10)
     t.add_argument("--min-ratings", type=int, default=5)
-    t.add_argument("--parallelism", type=int, default=1)
+    t.add_argument("--parallelism", type=int, default=3)
     t.add_argument("--blocks", type=int, default=None)
     p = sub.add_parser("publish", help="publish valid reviews as rating messages")
     p.add_argument("--reviews", required=True)

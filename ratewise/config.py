@@ -39,8 +39,8 @@ class TrainConfig:
     max_iter: int = MAX_ITER
     seed: int = SEED
     train_percent: int = TRAIN_PERCENT
-    # Number of grid points fitted at the same time by the cross-validator.
-    parallelism: int = 1
+    # Grid points fitted at the same time within a fold.
+    parallelism: int = 3
     # ALS rating blocks; None lets Spark use its default (10).
     num_blocks: int | None = None
     extra: dict = field(default_factory=dict)
