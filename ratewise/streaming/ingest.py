@@ -11,7 +11,7 @@ from ratewise.functions.text import in_timestamp_range
 from ratewise.operators import events as ev
 from ratewise.operators.latest import latest_per_key
 from ratewise.session import state_partitions
-from ratewise.sources.sinks import overwrite_partitions, upsert_buckets
+from ratewise.sources.sinks import overwrite_partitions, path_exists, upsert_buckets
 
 EVENT_COLUMNS = ["msg_id", "topic_partition", "topic_offset", "ts", "UserId", "ProductId", "Score", "Time"]
 
@@ -112,16 +112,19 @@ def _hourly(messages: DataFrame, aggregates, lateness_seconds: int, future_slack
 
 def start_hourly(messages: DataFrame, output_path: str, checkpoint: str, aggregates, trigger: dict | None = None,
                  lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600,
-                 n_state_partitions: int | None = None):
+                 n_state_partitions: int | None = None, closed_path: str | None = None):
     """Start an hourly aggregation stream writing one row per hour to
     ``output_path``.
 
     The aggregation runs in update mode; each micro-batch merges the hours it
     changed into the table (partitioned by day), so the table always holds
     each hour's current totals and a replayed batch rewrites the same values.
-    An hour stops changing once the watermark drops it from the state.
+
+    With ``closed_path``, every hour is also appended there exactly once, as
+    soon as it can no longer change: when an arrival later than the hour's end
+    plus the lateness limit has been seen (arrivals come in ts order).
     """
-    hourly = _hourly(messages, aggregates, lateness_seconds, future_slack_seconds)
+    hourly = _hourly(messages, [*aggregates, F.max("ts").alias("last_arrival")], lateness_seconds, future_slack_seconds)
 
     def newest(rows: DataFrame) -> DataFrame:
         keep = [c for c in rows.columns if c not in ("window_key", "batch_id")]
@@ -132,6 +135,8 @@ def start_hourly(messages: DataFrame, output_path: str, checkpoint: str, aggrega
         # changed are read back and rewritten.
         day = F.floor(F.col("window_key") / F.lit(86400)).cast("int")
         upsert_buckets(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_path, ["window_key"], 0, newest, bucket=day)
+        if closed_path:
+            emit_closed_hours(batch.sparkSession, output_path, closed_path, batch_id, lateness_seconds)
 
     writer = hourly.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     # In update mode, evicting expired hours changes no output row, so no
@@ -142,6 +147,28 @@ def start_hourly(messages: DataFrame, output_path: str, checkpoint: str, aggrega
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, lateness_seconds: int) -> None:
+    """Append to ``closed_path`` the hours that became final by this batch.
+
+    The hourly table has one row per hour, so reading it whole is cheap. Hours
+    already emitted by earlier batches are skipped; this batch's own partition
+    is rewritten, so a replay emits the same hours again in place.
+    """
+    hours = spark.read.parquet(hours_path).drop("bucket")
+    progress = hours.agg(F.max(F.unix_micros("last_arrival")).alias("_progress"))
+    deadline_micros = (F.col("window_key") + F.lit(3600 + lateness_seconds)) * F.lit(1_000_000)
+    final = hours.crossJoin(F.broadcast(progress)).filter(deadline_micros < F.col("_progress")).drop("_progress")
+    if path_exists(spark, f"{closed_path}/_SUCCESS"):
+        earlier = spark.read.parquet(closed_path).filter(F.col("batch_id") < batch_id).select("window_key")
+        final = final.join(earlier, "window_key", "left_anti")
+    final = final.drop("batch_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+    try:
+        if not final.isEmpty():
+            overwrite_partitions(final, closed_path, ["batch_id"])
+    finally:
+        final.unpersist()
+
+
 def hourly_activity_aggregates():
     """Events, exact distinct users and mean score of one hour."""
     return [
