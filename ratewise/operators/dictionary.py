@@ -14,36 +14,48 @@ from pyspark.sql import functions as F
 from ratewise.session import checkpoint_root
 
 
-def dense_rank_by_count(ratings: DataFrame, col: str) -> DataFrame:
-    """(label, n, idx): labels of ``col`` ordered by row count, most first, then
-    by label in ascending byte order; ``idx`` is the zero-based position."""
-    spark = ratings.sparkSession
+def rank_labels(labels: DataFrame) -> DataFrame:
+    """(kind, label, n, idx) from (kind, label) rows: within each kind, labels
+    ordered by row count, most first, then by label in ascending byte order;
+    ``idx`` is the zero-based position."""
+    spark = labels.sparkSession
     checkpoint_root(spark)
-    counted = ratings.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("label").asc()]
+    counted = labels.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col("kind").asc(), F.col("n").desc(), F.col("label").asc()]
     # Materialise the sorted labels once, so both passes below see the same
     # partitioning even if a task is re-run.
     ordered = counted.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
     within = ordered.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+        "pos", F.row_number().over(Window.partitionBy("part", "kind").orderBy(*order[1:])) - 1
     )
-    # One row per partition: small enough for a single window and a broadcast.
-    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "part",
-        (F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-    ).fillna(0, ["offset"])
-    return within.join(F.broadcast(offsets), "part").select(
-        "label", "n", (F.col("offset") + F.col("pos")).cast("int").alias("idx")
+    # One row per (partition, kind): small enough for a window and a broadcast.
+    sizes = ordered.groupBy("part", "kind").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", "kind", F.sum("size").over(before).alias("offset")).fillna(0, ["offset"])
+    return within.join(F.broadcast(offsets), ["part", "kind"]).select(
+        "kind", "label", "n", (F.col("offset") + F.col("pos")).cast("int").alias("idx")
     )
 
 
+def dense_rank_by_count(ratings: DataFrame, col: str) -> DataFrame:
+    """(label, n, idx) for the values of one column of ``ratings``."""
+    labels = ratings.select(F.lit(col).alias("kind"), F.col(col).alias("label"))
+    return rank_labels(labels).select("label", "n", "idx")
+
+
 def build_dictionaries(ratings: DataFrame) -> DataFrame:
-    """(kind, label, idx) for kind 'user' (UserId) and 'item' (ProductId)."""
-    users = dense_rank_by_count(ratings, "UserId").select(F.lit("user").alias("kind"), "label", "idx")
-    items = dense_rank_by_count(ratings, "ProductId").select(F.lit("item").alias("kind"), "label", "idx")
-    return users.unionByName(items)
+    """(kind, label, idx) for kind 'user' (UserId) and 'item' (ProductId),
+    both numbered in one pass over ``ratings``."""
+    labels = ratings.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("user").alias("kind"), F.col("UserId").alias("label")),
+                F.struct(F.lit("item").alias("kind"), F.col("ProductId").alias("label")),
+            )
+        ).alias("l")
+    ).select("l.kind", "l.label")
+    return rank_labels(labels).select("kind", "label", "idx")
 
 
 def user_dictionary(dictionaries: DataFrame) -> DataFrame:
