@@ -94,6 +94,18 @@ SELECT request_id, position, 'N°0' || position AS position_label,
 FROM parsed
 """
 
+LOOKUP_RECOMMENDATIONS_SQL = LOOKUP_CTE_SQL + r"""
+, src AS (SELECT request_id, t FROM answered WHERE status = 'success')
+""" + ENTRIES_CTE_SQL + r"""
+, lists AS (
+  SELECT request_id,
+         list({'item_index': item_index, 'rating': rating, 'ProductId': ProductId, 'Score': Score} ORDER BY position) AS data
+  FROM parsed GROUP BY request_id
+)
+SELECT a.request_id, a.user_id, a.status, l.data
+FROM answered a LEFT JOIN lists l ON l.request_id = a.request_id
+"""
+
 DECODE_RECOMMENDATION_PAYLOADS_SQL = LATEST_CTE_SQL + r"""
 , src AS (
   SELECT UserId, recommendations AS t FROM latest
