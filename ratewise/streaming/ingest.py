@@ -101,52 +101,106 @@ def counted_events(messages: DataFrame, lateness_seconds: int = ALLOWED_LATENESS
     return counted.withColumn("window_start", F.timestamp_seconds("window_key"))
 
 
-def _hourly(messages: DataFrame, aggregates, lateness_seconds: int, future_slack_seconds: int) -> DataFrame:
+def _counted_with_watermark(messages: DataFrame, lateness_seconds: int, future_slack_seconds: int) -> DataFrame:
     # State of an hour is dropped once the event-time watermark passes it by
     # the lateness limit, the window length and a slack for event times ahead
     # of arrival; rows over the limit were already removed by the filter above.
     delay = lateness_seconds + 3600 + future_slack_seconds
-    counted = counted_events(messages, lateness_seconds).withWatermark("window_start", f"{delay} seconds")
-    return counted.groupBy("window_start", "window_key").agg(*aggregates)
+    return counted_events(messages, lateness_seconds).withWatermark("window_start", f"{delay} seconds")
 
 
-def start_hourly(messages: DataFrame, output_path: str, checkpoint: str, aggregates, trigger: dict | None = None,
-                 lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600,
-                 n_state_partitions: int | None = None, closed_path: str | None = None):
-    """Start an hourly aggregation stream writing one row per hour to
-    ``output_path``.
+def _day_of_hour() -> F.Column:
+    return F.floor(F.col("window_key") / F.lit(86400)).cast("int")
 
-    The aggregation runs in update mode; each micro-batch merges the hours it
-    changed into the table (partitioned by day), so the table always holds
-    each hour's current totals and a replayed batch rewrites the same values.
 
-    With ``closed_path``, every hour is also appended there exactly once, as
-    soon as it can no longer change: when an arrival later than the hour's end
-    plus the lateness limit has been seen (arrivals come in ts order).
-    """
-    hourly = _hourly(messages, [*aggregates, F.max("ts").alias("last_arrival")], lateness_seconds, future_slack_seconds)
+def _newest(keys):
+    def pick(rows: DataFrame) -> DataFrame:
+        keep = [c for c in rows.columns if c not in (*keys, "batch_id")]
+        return latest_per_key(rows, keys, ["batch_id"], ["batch_id", *keep])
 
-    def newest(rows: DataFrame) -> DataFrame:
-        keep = [c for c in rows.columns if c not in ("window_key", "batch_id")]
-        return latest_per_key(rows, ["window_key"], ["batch_id"], ["batch_id", *keep])
+    return pick
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One partition per UTC day of the hour; only the days this batch
-        # changed are read back and rewritten.
-        day = F.floor(F.col("window_key") / F.lit(86400)).cast("int")
-        upsert_buckets(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_path, ["window_key"], 0, newest, bucket=day)
-        if closed_path:
-            emit_closed_hours(batch.sparkSession, output_path, closed_path, batch_id, lateness_seconds)
-
-    writer = hourly.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+def _start_update_stream(grouped: DataFrame, write_batch, checkpoint: str, trigger, n_state_partitions):
+    writer = grouped.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     # In update mode, evicting expired hours changes no output row, so no
     # extra micro-batch runs just to advance the watermark; the next batch
     # with data evicts them.
     no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with state_partitions(messages.sparkSession, n_state_partitions, no_idle_batches):
+    with state_partitions(grouped.sparkSession, n_state_partitions, no_idle_batches):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_hourly_activity(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+                          lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600,
+                          n_state_partitions: int | None = None, closed_path: str | None = None,
+                          users_path: str | None = None):
+    """Start the hourly activity stream: events, exact distinct users and mean
+    score per event-time hour, one row per hour in ``output_path``.
+
+    The streaming state is kept per (hour, user) in update mode, so no task
+    ever holds the set of an hour's users. Each micro-batch merges its changed
+    (hour, user) rows into ``users_path`` (partitioned by day), recomputes the
+    totals of the hours it touched from there with an ordinary aggregate, and
+    merges them into ``output_path``. The tables always hold current totals,
+    and a replayed batch rewrites the same values.
+
+    With ``closed_path``, every hour is also appended there exactly once, as
+    soon as it can no longer change: when an arrival later than the hour's end
+    plus the lateness limit has been seen (arrivals come in ts order).
+    """
+    users_path = users_path or f"{output_path.rstrip('/')}_by_user"
+    per_user = _counted_with_watermark(messages, lateness_seconds, future_slack_seconds).groupBy(
+        "window_start", "window_key", "UserId"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("Score").cast("double")).alias("score_sum"),
+        F.max("ts").alias("last_arrival"),
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            if stamped.isEmpty():
+                return
+            upsert_buckets(stamped, users_path, ["window_key", "UserId"], 0, _newest(["window_key", "UserId"]), bucket=_day_of_hour())
+            touched = stamped.select("window_key").distinct()
+            pairs = spark.read.parquet(users_path).join(touched.select(_day_of_hour().alias("bucket")).distinct(), "bucket", "left_semi")
+            totals = pairs.join(touched, "window_key", "left_semi").groupBy("window_start", "window_key").agg(
+                F.sum("n").alias("n_events"),
+                F.count(F.lit(1)).alias("n_users"),
+                (F.sum("score_sum") / F.sum("n")).alias("mean_score"),
+                F.max("last_arrival").alias("last_arrival"),
+            )
+            totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+            upsert_buckets(totals, output_path, ["window_key"], 0, _newest(["window_key"]), bucket=_day_of_hour())
+            if closed_path:
+                emit_closed_hours(spark, output_path, closed_path, batch_id, lateness_seconds)
+        finally:
+            stamped.unpersist()
+
+    return _start_update_stream(per_user, write_batch, checkpoint, trigger, n_state_partitions)
+
+
+def start_hourly_users_approx(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+                              rsd: float = 0.02, lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
+                              future_slack_seconds: int = 3 * 3600, n_state_partitions: int | None = None):
+    """Start the approximate hourly active-user stream: per event-time hour a
+    HyperLogLog++ sketch of the users, whose state stays a few kilobytes
+    however many users an hour has. The table at ``output_path`` holds each
+    hour's current estimate (n_users_approx)."""
+    hourly = _counted_with_watermark(messages, lateness_seconds, future_slack_seconds).groupBy(
+        "window_start", "window_key"
+    ).agg(F.approx_count_distinct("UserId", rsd).alias("n_users_approx"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        upsert_buckets(stamped, output_path, ["window_key"], 0, _newest(["window_key"]), bucket=_day_of_hour())
+
+    return _start_update_stream(hourly, write_batch, checkpoint, trigger, n_state_partitions)
+
+
 def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, lateness_seconds: int) -> None:
     """Append to ``closed_path`` the hours that became final by this batch.
 
@@ -169,16 +223,3 @@ def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, l
         final.unpersist()
 
 
-def hourly_activity_aggregates():
-    """Events, exact distinct users and mean score of one hour."""
-    return [
-        F.count(F.lit(1)).alias("n_events"),
-        F.size(F.collect_set("UserId")).cast("bigint").alias("n_users"),
-        F.avg(F.col("Score").cast("double")).alias("mean_score"),
-    ]
-
-
-def approx_active_users_aggregates(rsd: float = 0.02):
-    """Approximate distinct users of one hour from a HyperLogLog++ sketch,
-    whose state stays small however many users an hour has."""
-    return [F.approx_count_distinct("UserId", rsd).alias("n_users_approx")]
