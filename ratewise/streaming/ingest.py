@@ -173,8 +173,9 @@ def start_hourly_activity(messages: DataFrame, output_path: str, checkpoint: str
                 (F.sum("score_sum") / F.sum("n")).alias("mean_score"),
                 F.max("last_arrival").alias("last_arrival"),
             )
-            totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+            totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
             upsert_buckets(totals, output_path, ["window_key"], 0, _newest(["window_key"]), bucket=_day_of_hour())
+            totals.unpersist()
             if closed_path:
                 emit_closed_hours(spark, output_path, closed_path, batch_id, lateness_seconds)
         finally:
