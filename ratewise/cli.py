@@ -60,8 +60,12 @@ def main(argv=None) -> int:
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+
     from ratewise.session import build_session
 
+    # Reuse a running session (and leave it running) when called in-process.
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(app_name=f"ratewise-{args.command}")
     try:
         if args.command == "train":
@@ -93,7 +97,8 @@ def main(argv=None) -> int:
         print(f"ratewise {args.command} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
     return 0
 
 
