@@ -78,6 +78,19 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("Time", F.expr("try_cast(trim(Time) AS BIGINT)"))
 
 
+def convert_reviews_csv(spark: SparkSession, csv_path: str, parquet_path: str, id_col: str = "review_id") -> None:
+    """Convert a review export from CSV to Parquet once.
+
+    A multi-line CSV file is read by a single task; the Parquet copy splits
+    across the cluster and lets every later job prune to the columns it reads.
+    When the export has no ``id_col``, one is added (unique, not consecutive).
+    """
+    reviews = read_reviews_csv(spark, csv_path)
+    if id_col not in reviews.columns:
+        reviews = reviews.withColumn(id_col, F.monotonically_increasing_id())
+    reviews.write.mode("overwrite").parquet(parquet_path)
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path usable by a file stream source.
 

@@ -47,6 +47,17 @@ def test_cleaning_keeps_latest_per_pair(spark, scratch):
     assert got == [("007", "p3", 2.0), ("u1", "p1", 3.0), ("u2", "p1", 4.0), ("u3", "p3", 1.0)]
 
 
+def test_csv_export_converts_to_parquet(spark, scratch):
+    from ratewise.sources.tables import convert_reviews_csv
+
+    target = os.path.join(scratch, "reviews.parquet")
+    convert_reviews_csv(spark, _csv(scratch), target)
+    converted = spark.read.parquet(target)
+    assert converted.count() == 7 and converted.select("review_id").distinct().count() == 7
+    got = sorted((r.UserId, r.ProductId, r.Score) for r in ops.clean_ratings(converted).collect())
+    assert got == [("007", "p3", 2.0), ("u1", "p1", 3.0), ("u2", "p1", 4.0), ("u3", "p3", 1.0)]
+
+
 def test_validation_reasons(spark, scratch):
     df = read_reviews_csv(spark, _csv(scratch)).withColumn("review_id", F.monotonically_increasing_id())
     reasons = sorted((r.reason or "valid") for r in ops.validate_reviews(df).collect())
