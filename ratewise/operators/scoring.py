@@ -33,15 +33,31 @@ def dot(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("float"), lambda acc, x: acc + x).cast("float")
 
 
+# Largest score matrix (users x items) computed at once inside a task.
+_MAX_SCORES_PER_CHUNK = 8 * 1024 * 1024
+
+
 def _block_top(u_ids, u_vecs, i_ids, i_vecs, k):
     """Best ``k`` items per user of one block pair, ties to the higher item id.
 
-    Returns (user ids, item ids[n_users, k'], ratings[n_users, k']) with each row
-    sorted best first.
+    Users are scored in chunks so the score matrix stays within
+    ``_MAX_SCORES_PER_CHUNK`` values. Returns (user ids, item ids[n_users, k'],
+    ratings[n_users, k']) with each row sorted best first.
     """
     order = np.argsort(-i_ids, kind="stable")  # columns in descending item id
     i_ids = i_ids[order]
-    scores = u_vecs @ i_vecs[order].T  # float32 matrix product
+    i_vecs = i_vecs[order]
+    step = max(1, _MAX_SCORES_PER_CHUNK // max(1, len(i_ids)))
+    parts = [_chunk_top(u_vecs[start:start + step], i_vecs, k) for start in range(0, len(u_ids), step)]
+    cand = np.concatenate([c for c, _ in parts])
+    vals = np.concatenate([v for _, v in parts])
+    return u_ids, i_ids[cand], vals
+
+
+def _chunk_top(u_vecs, i_vecs, k):
+    """Column positions and ratings of the best ``k`` columns per row, for
+    item columns already in descending id order."""
+    scores = u_vecs @ i_vecs.T  # float32 matrix product
     n_items = scores.shape[1]
     k = min(k, n_items)
     if k < n_items:
@@ -60,9 +76,7 @@ def _block_top(u_ids, u_vecs, i_ids, i_vecs, k):
     vals = np.take_along_axis(scores, cand, 1)
     # Sort each row by rating descending, then column ascending (= id descending).
     pos = np.lexsort((cand, -vals), axis=-1)
-    cand = np.take_along_axis(cand, pos, 1)
-    vals = np.take_along_axis(vals, pos, 1)
-    return u_ids, i_ids[cand], vals
+    return np.take_along_axis(cand, pos, 1), np.take_along_axis(vals, pos, 1)
 
 
 def _unpack(block: pa.Array):
@@ -115,18 +129,22 @@ class Catalogue:
     once per micro-batch of a stream with a fixed model)."""
 
     def __init__(self, item_factors: DataFrame, item_block_size: int = 4096,
-                 broadcast_limit_bytes: int = 256 * 1024 * 1024, persist: bool = False):
+                 broadcast_limit_bytes: int = 256 * 1024 * 1024, persist: bool = False, single_block: bool = True):
         stats = item_factors.agg(
             F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id"), F.max(F.size("features")).alias("rank")
         ).first()
         self.n_items = int(stats["n"] or 0)
+        # Size check: broadcast the packed catalogue only when it is small.
+        catalogue_bytes = self.n_items * (int(stats["rank"] or 0) * 4 + 16)
+        self.broadcast = catalogue_bytes <= broadcast_limit_bytes
+        if self.broadcast and single_block:
+            # A catalogue that fits in one broadcast is one block: every user
+            # block meets it once and no per-user merge is needed.
+            item_block_size = int(stats["max_id"] or 0) + 1
         self.n_blocks = (int(stats["max_id"]) // item_block_size + 1) if self.n_items else 0
         self.blocks = _blocks(item_factors, item_block_size, "items")
         if persist:
             self.blocks = self.blocks.persist()
-        # Size check: broadcast the packed catalogue only when it is small.
-        catalogue_bytes = self.n_items * (int(stats["rank"] or 0) * 4 + 16)
-        self.broadcast = catalogue_bytes <= broadcast_limit_bytes
 
     def release(self) -> None:
         self.blocks.unpersist()
@@ -140,6 +158,7 @@ def recommend(
     item_block_size: int = 4096,
     broadcast_limit_bytes: int = 256 * 1024 * 1024,
     catalogue: Catalogue | None = None,
+    single_block: bool = True,
 ) -> DataFrame:
     """Top-``n`` items for every row of ``user_factors``.
 
@@ -148,7 +167,7 @@ def recommend(
     ``min(n, items)`` distinct items. Users with no factors are simply absent.
     """
     if catalogue is None:
-        catalogue = Catalogue(item_factors, item_block_size, broadcast_limit_bytes)
+        catalogue = Catalogue(item_factors, item_block_size, broadcast_limit_bytes, single_block=single_block)
     if not catalogue.n_items:
         return user_factors.sparkSession.createDataFrame([], f"id int, recommendations {RECS_TYPE}")
     user_blocks = _blocks(user_factors, user_block_size, "users").withColumnRenamed("block", "ublock")

@@ -67,15 +67,28 @@ def test_top_n_blocks_and_ties_match_brute_force(spark):
     udf = spark.createDataFrame(users, FACTORS)
     idf = spark.createDataFrame(items, FACTORS)
     want = _brute_top(users, items, 5)
-    for ub, ib in ((4096, 4096), (5, 7), (1, 53)):
-        got = {r.id: [(e.item_index, e.rating) for e in r.recommendations] for r in recommend(udf, idf, 5, ub, ib).collect()}
-        assert got == want, (ub, ib)
+    for ub, ib, single in ((4096, 4096, True), (5, 7, True), (5, 7, False), (1, 53, False), (3, 1, False)):
+        lists = recommend(udf, idf, 5, ub, ib, single_block=single).collect()
+        got = {r.id: [(e.item_index, e.rating) for e in r.recommendations] for r in lists}
+        assert got == want, (ub, ib, single)
     small = recommend(udf, idf.limit(3), 5).collect()
     assert all(len(r.recommendations) == 3 for r in small)
-    shuffled = recommend(udf, idf, 5, broadcast_limit_bytes=0).collect()
+    shuffled = recommend(udf, idf, 5, item_block_size=10, broadcast_limit_bytes=0).collect()
     assert {r.id: [(e.item_index, e.rating) for e in r.recommendations] for r in shuffled} == want
 
 
+def test_top_n_scores_users_in_chunks(spark, monkeypatch):
+    from ratewise.operators import scoring as sc
+
+    rnd = random.Random(4)
+    users = [(u, [rnd.randrange(-8, 9) / 8 for _ in range(3)]) for u in range(23)]
+    items = [(i, [rnd.randrange(-8, 9) / 8 for _ in range(3)]) for i in range(17)]
+    monkeypatch.setattr(sc, "_MAX_SCORES_PER_CHUNK", 40)
+    lists = recommend(spark.createDataFrame(users, FACTORS), spark.createDataFrame(items, FACTORS), 4).collect()
+    got = {r.id: [(e.item_index, e.rating) for e in r.recommendations] for r in lists}
+    assert got == _brute_top(users, items, 4)
+
+
 def test_predictions_drop_cold_start(spark):
     users = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 2.0])], FACTORS)
     items = spark.createDataFrame([(0, [4.0, 0.5]), (1, [1.0, 2.0]), (2, [6.0, -1.0])], FACTORS)
