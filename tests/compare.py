@@ -8,12 +8,6 @@ import os
 
 import duckdb
 
-TABLES = (
-    "reviews rating_messages recommendation_log lookup_requests user_dictionary item_dictionary "
-    "user_factors item_factors"
-).split()
-
-
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
