@@ -72,7 +72,7 @@ FROM k GROUP BY 1
 """
 
 LATE_EVENT_REPORT_SQL = DECODE_CTE_SQL + r"""
-SELECT CAST(ts AS DATE) AS day,
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER) AS day,
        CASE WHEN lateness < 0 THEN 'future' WHEN lateness <= 60 THEN 'on_time'
             WHEN lateness <= 3600 THEN 'late' ELSE 'very_late' END AS category,
        count(*) AS n_events, max(lateness) AS max_lateness
@@ -91,7 +91,7 @@ firsts AS (
   LEFT JOIN user_factors uf ON uf.id = ud.user_index
   LEFT JOIN item_factors itf ON itf.id = idd.item_index
 )
-SELECT CAST(to_timestamp("Time") AS DATE) AS day, count(*) AS n_events, count(prediction) AS n_scored,
+SELECT DATE '1970-01-01' + CAST(floor("Time" / 86400) AS INTEGER) AS day, count(*) AS n_events, count(prediction) AS n_scored,
        sqrt(avg(CASE WHEN prediction IS NOT NULL THEN power(CAST(prediction AS DOUBLE) - Score, 2) END)) AS rmse
 FROM scored GROUP BY 1
 """
