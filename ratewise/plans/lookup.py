@@ -152,10 +152,31 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_log(log: DataFrame, target: str) -> None:
     """Write each user's latest log row to ``target``, replacing the previous
-    compacted table."""
-    latest_log_rows(log).select("UserId", "log_id", "batch_id", "model_version", "recommendations").write.mode(
-        "overwrite"
-    ).parquet(target)
+    compacted table.
+
+    Rows are range-partitioned and sorted by UserId, so each file covers a
+    narrow id range and a single-user lookup (:func:`lookup_user`) skips the
+    files and row groups whose id range cannot hold it.
+    """
+    latest = latest_log_rows(log).select("UserId", "log_id", "batch_id", "model_version", "recommendations")
+    latest.repartitionByRange("UserId").sortWithinPartitions("UserId").write.mode("overwrite").parquet(target)
+
+
+def lookup_user(spark: SparkSession, compacted: str, typed_id: str) -> DataFrame:
+    """Answer one typed user id against a compacted log: the same answer row
+    as :func:`answer_lookups`, reading only what the pushed-down equality
+    filter on UserId selects."""
+    from ratewise.functions.text import strip_unicode_space
+
+    normalised = spark.range(1).select(strip_unicode_space(F.lit(typed_id)).alias("u")).first()["u"]
+    requests = spark.createDataFrame([(0, typed_id)], "request_id long, requested_user string")
+    rows = spark.read.parquet(compacted)
+    if normalised is not None:
+        rows = rows.filter(F.col("UserId") == F.lit(normalised))
+    else:
+        rows = rows.limit(0)
+    log = rows.withColumn("written_at", F.lit(None).cast("timestamp"))
+    return answer_lookups(requests, log).drop("request_id")
 
 
 def latest_recommendation_per_user(spark: SparkSession, root: str) -> DataFrame:

@@ -150,3 +150,23 @@ def test_log_latest_row_wins(spark):
     log = spark.createDataFrame(rows, "log_id long, UserId string, recommendations string, batch_id long, model_version string, written_at string")
     log = log.withColumn("written_at", F.to_timestamp("written_at"))
     assert [r.log_id for r in latest_log_rows(log).collect()] == [3]
+
+
+def test_single_user_lookup_pushes_the_id_to_the_scan(spark, data_dir, scratch):
+    import os
+
+    from ratewise.plans.lookup import compact_log, lookup_user
+    from ratewise.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    target = os.path.join(scratch, "latest")
+    log = read_table(spark, root, "recommendation_log")
+    compact_log(log, target)
+    user = log.select("UserId").first().UserId
+    answer = lookup_user(spark, target, "\t" + user + " ")
+    plan = answer._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(UserId), EqualTo(UserId," in plan
+    row = answer.collect()[0]
+    assert row.user_id == user and row.status in ("success", "empty", "invalid_json")
+    assert lookup_user(spark, target, "no-such-user").collect()[0].status == "not_found"
+    assert lookup_user(spark, target, "  ").collect()[0].status == "blank"
