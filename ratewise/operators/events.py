@@ -47,9 +47,13 @@ def is_valid_event() -> F.Column:
 
 
 def invalid_reason() -> F.Column:
-    """Why a decoded message is quarantined (null when it is a valid event)."""
+    """Why a decoded message is quarantined (null when it is a valid event):
+    null_value, not_object (empty, unreadable or not a JSON object),
+    missing_user, missing_product, bad_score or missing_time. Expects the
+    raw ``value`` next to the decoded fields."""
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.coalesce(is_json_object(message_text(F.col("value"))), F.lit(False)), F.lit("not_object"))
         .when(is_blank_id(F.col("UserId")), F.lit("missing_user"))
         .when(is_blank_id(F.col("ProductId")), F.lit("missing_product"))
         .when(F.col("Score").isNull() | F.isnan("Score"), F.lit("bad_score"))
