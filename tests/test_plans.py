@@ -35,3 +35,9 @@ def test_top_n_scores_blocks_without_pairing_rows(spark, data_dir):
 def test_latest_list_needs_no_window(spark, data_dir):
     plan = _plan(lookup.lookup_recommendations(spark, os.path.join(data_dir, "sf0.001")))
     assert "Window" not in plan
+
+
+def test_density_filter_uses_semi_joins_not_windows(spark, data_dir):
+    plan = _plan(ratings.prepare_training_ratings(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("LeftSemi") >= 2
+    assert "Window" not in plan
