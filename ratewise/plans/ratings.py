@@ -333,9 +333,11 @@ def approx_product_raters(spark: SparkSession, root: str, rsd: float = 0.02) ->
     return rows.groupBy("ProductId").agg(F.approx_count_distinct("UserId", rsd).alias("n_raters_approx"))
 
 
-def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per product: exact count and approximate median and 90th percentile of
-    its clean scores (mergeable quantile sketches; rank error about n/accuracy)."""
+    its clean scores (mergeable quantile sketches; rank error at most about
+    n/accuracy, so 1000 keeps it within 1% of the ratings while each
+    product's sketch stays small)."""
     clean = clean_ratings(spark, root)
     q = F.percentile_approx("Score", [0.5, 0.9], accuracy)
     return clean.groupBy("ProductId").agg(F.count(F.lit(1)).alias("n_ratings"), q.alias("q")).select(
