@@ -11,7 +11,7 @@ EVENT_SCHEMA = "UserId STRING, Score FLOAT, Time BIGINT, ProductId STRING"
 # One entry of a stored recommendation list, as lookups return it.
 ENTRY_TYPE = "struct<item_index:int,rating:float,ProductId:string,Score:float>"
 
-# Variant type names of integral and numeric JSON values.
+# Variant type names of integral JSON numbers.
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
