@@ -41,6 +41,6 @@ class TrainConfig:
     train_percent: int = TRAIN_PERCENT
     # Grid points fitted at the same time within a fold.
     parallelism: int = 3
-    # ALS rating blocks; None lets Spark use its default (10).
+    # ALS rating blocks; None uses the cluster's default parallelism.
     num_blocks: int | None = None
     extra: dict = field(default_factory=dict)
