@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from ratewise.config import ALLOWED_LATENESS_SECONDS
 from ratewise.functions.text import in_timestamp_range
 from ratewise.operators import events as ev
-from ratewise.operators.latest import latest_per_key
 from ratewise.session import state_partitions
-from ratewise.sources.sinks import overwrite_partitions, path_exists, upsert_buckets
+from ratewise.sources.sinks import overwrite_partitions, path_exists
 
+EVENT_SCHEMA = (
+    "msg_id bigint, topic_partition int, topic_offset bigint, ts timestamp, UserId string, ProductId string, Score float, Time bigint"
+)
+DEDUP_SCHEMA = "msg_id bigint, ts timestamp, UserId string, ProductId string, Score float, Time bigint"
 EVENT_COLUMNS = ["msg_id", "topic_partition", "topic_offset", "ts", "UserId", "ProductId", "Score", "Time"]
 
 
@@ -101,105 +104,93 @@ def counted_events(messages: DataFrame, lateness_seconds: int = ALLOWED_LATENESS
     return counted.withColumn("window_start", F.timestamp_seconds("window_key"))
 
 
-def _counted_with_watermark(messages: DataFrame, lateness_seconds: int, future_slack_seconds: int) -> DataFrame:
-    # State of an hour is dropped once the event-time watermark passes it by
-    # the lateness limit, the window length and a slack for event times ahead
-    # of arrival; rows over the limit were already removed by the filter above.
-    delay = lateness_seconds + 3600 + future_slack_seconds
-    return counted_events(messages, lateness_seconds).withWatermark("window_start", f"{delay} seconds")
-
-
 def _day_of_hour() -> F.Column:
     return F.floor(F.col("window_key") / F.lit(86400)).cast("int")
 
 
-def _newest(keys):
-    def pick(rows: DataFrame) -> DataFrame:
-        keep = [c for c in rows.columns if c not in (*keys, "batch_id")]
-        return latest_per_key(rows, keys, ["batch_id"], ["batch_id", *keep])
+def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str, output_path: str, checkpoint: str,
+                         trigger: dict | None, lateness_seconds: int, then=None):
+    """Keep a table of hourly totals current while messages arrive.
 
-    return pick
+    Each micro-batch adds its ``partial`` aggregates to ``partials_path``,
+    partitioned by batch and day, and computes the ``total`` of the days it
+    touched from all partials of these days. Only the lateness limit decides
+    which events count, so event times far in the future keep no other event
+    out, and a day whose hours have all closed is never read again. A replayed
+    batch rewrites its own partials and the same totals.
+    """
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = partial(counted_events(batch, lateness_seconds)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = rows.withColumn("bucket", _day_of_hour()).persist()
+        try:
+            if rows.isEmpty():
+                return
+            overwrite_partitions(rows, partials_path, ["batch_id", "bucket"])
+            stored = spark.read.parquet(partials_path).join(F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi")
+            totals = total(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _day_of_hour())
+            overwrite_partitions(totals, output_path, ["bucket"])
+            if then:
+                then(spark, batch_id)
+        finally:
+            rows.unpersist()
 
-def _start_update_stream(grouped: DataFrame, write_batch, checkpoint: str, trigger, n_state_partitions):
-    writer = grouped.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    # In update mode, evicting expired hours changes no output row, so no
-    # extra micro-batch runs just to advance the watermark; the next batch
-    # with data evicts them.
-    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with state_partitions(grouped.sparkSession, n_state_partitions, no_idle_batches):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_hourly_activity(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
-                          lateness_seconds: int = ALLOWED_LATENESS_SECONDS, future_slack_seconds: int = 3 * 3600,
-                          n_state_partitions: int | None = None, closed_path: str | None = None,
+                          lateness_seconds: int = ALLOWED_LATENESS_SECONDS, closed_path: str | None = None,
                           users_path: str | None = None):
     """Start the hourly activity stream: events, exact distinct users and mean
     score per event-time hour, one row per hour in ``output_path``.
 
-    The streaming state is kept per (hour, user) in update mode, so no task
-    ever holds the set of an hour's users. Each micro-batch merges its changed
-    (hour, user) rows into ``users_path`` (partitioned by day), recomputes the
-    totals of the hours it touched from there with an ordinary aggregate, and
-    merges them into ``output_path``. The tables always hold current totals,
-    and a replayed batch rewrites the same values.
+    Partial counts are kept per (hour, user) in ``users_path``, so no task ever
+    holds the set of an hour's users.
 
     With ``closed_path``, every hour is also appended there exactly once, as
     soon as it can no longer change: when an arrival later than the hour's end
     plus the lateness limit has been seen (arrivals come in ts order).
     """
-    users_path = users_path or f"{output_path.rstrip('/')}_by_user"
-    per_user = _counted_with_watermark(messages, lateness_seconds, future_slack_seconds).groupBy(
-        "window_start", "window_key", "UserId"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("Score").cast("double")).alias("score_sum"),
-        F.max("ts").alias("last_arrival"),
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            if stamped.isEmpty():
-                return
-            upsert_buckets(stamped, users_path, ["window_key", "UserId"], 0, _newest(["window_key", "UserId"]), bucket=_day_of_hour())
-            touched = stamped.select("window_key").distinct()
-            pairs = spark.read.parquet(users_path).join(touched.select(_day_of_hour().alias("bucket")).distinct(), "bucket", "left_semi")
-            totals = pairs.join(touched, "window_key", "left_semi").groupBy("window_start", "window_key").agg(
-                F.sum("n").alias("n_events"),
-                F.count(F.lit(1)).alias("n_users"),
-                (F.sum("score_sum") / F.sum("n")).alias("mean_score"),
-                F.max("last_arrival").alias("last_arrival"),
-            )
-            totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-            upsert_buckets(totals, output_path, ["window_key"], 0, _newest(["window_key"]), bucket=_day_of_hour())
-            totals.unpersist()
-            if closed_path:
-                emit_closed_hours(spark, output_path, closed_path, batch_id, lateness_seconds)
-        finally:
-            stamped.unpersist()
+    def partial(events: DataFrame) -> DataFrame:
+        return events.groupBy("window_start", "window_key", "UserId").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("double")).alias("score_sum"), F.max("ts").alias("last_arrival")
+        )
 
-    return _start_update_stream(per_user, write_batch, checkpoint, trigger, n_state_partitions)
+    def total(partials: DataFrame) -> DataFrame:
+        users = partials.groupBy("window_start", "window_key", "UserId").agg(
+            F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"), F.max("last_arrival").alias("last_arrival")
+        )
+        return users.groupBy("window_start", "window_key").agg(
+            F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("n_users"), (F.sum("score_sum") / F.sum("n")).alias("mean_score"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
+
+    def close(spark, batch_id: int) -> None:
+        emit_closed_hours(spark, output_path, closed_path, batch_id, lateness_seconds)
+
+    return _start_hourly_stream(messages, partial, total, users_path or f"{output_path.rstrip('/')}_by_user", output_path,
+                                checkpoint, trigger, lateness_seconds, close if closed_path else None)
 
 
 def start_hourly_users_approx(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
-                              rsd: float = 0.02, lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
-                              future_slack_seconds: int = 3 * 3600, n_state_partitions: int | None = None):
-    """Start the approximate hourly active-user stream: per event-time hour a
-    HyperLogLog++ sketch of the users, whose state stays a few kilobytes
-    however many users an hour has. The table at ``output_path`` holds each
-    hour's current estimate (n_users_approx)."""
-    hourly = _counted_with_watermark(messages, lateness_seconds, future_slack_seconds).groupBy(
-        "window_start", "window_key"
-    ).agg(F.approx_count_distinct("UserId", rsd).alias("n_users_approx"))
+                              log2_registers: int = 12, lateness_seconds: int = ALLOWED_LATENESS_SECONDS):
+    """Start the approximate hourly active-user stream: per micro-batch and
+    event-time hour a HyperLogLog sketch of the users, a few kilobytes however
+    many users an hour has (standard error about 1.04 / sqrt(registers)). The
+    table at ``output_path`` holds each hour's current estimate
+    (n_users_approx)."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert_buckets(stamped, output_path, ["window_key"], 0, _newest(["window_key"]), bucket=_day_of_hour())
+    def partial(events: DataFrame) -> DataFrame:
+        return events.groupBy("window_start", "window_key").agg(F.hll_sketch_agg("UserId", log2_registers).alias("users"))
+
+    def total(partials: DataFrame) -> DataFrame:
+        merged = partials.groupBy("window_start", "window_key").agg(F.hll_union_agg("users").alias("users"))
+        return merged.select("window_start", "window_key", F.hll_sketch_estimate("users").alias("n_users_approx"))
 
-    return _start_update_stream(hourly, write_batch, checkpoint, trigger, n_state_partitions)
+    return _start_hourly_stream(messages, partial, total, f"{output_path.rstrip('/')}_sketches", output_path, checkpoint, trigger, lateness_seconds)
 
 
 def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, lateness_seconds: int) -> None:
