@@ -15,7 +15,7 @@ import argparse
 import json
 import sys
 
-from ratewise.config import TrainConfig
+from ratewise.config import NUM_BLOCKS, TrainConfig
 
 
 def _reviews(spark, path: str):
@@ -46,7 +46,7 @@ def main(argv=None) -> int:
     t.add_argument("--max-iter", type=int, default=10)
     t.add_argument("--min-ratings", type=int, default=5)
     t.add_argument("--parallelism", type=int, default=3)
-    t.add_argument("--blocks", type=int, default=None)
+    t.add_argument("--blocks", type=int, default=NUM_BLOCKS)
     p = sub.add_parser("publish", help="publish valid reviews as rating messages")
     p.add_argument("--reviews", required=True)
     p.add_argument("--sink", required=True)

@@ -6,7 +6,7 @@ seeds, topic and list sizes). Jobs accept overrides but default to these.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Minimum number of ratings a user, then a product, needs to stay in training data.
 MIN_RATINGS = 5
@@ -22,6 +22,10 @@ GRID_REG_PARAMS = (0.01, 0.1, 1.0)
 NUM_FOLDS = 3
 # ALS iterations, Spark's default.
 MAX_ITER = 10
+# ALS rating blocks, and so tasks per ALS stage. Factors start from random values
+# drawn per block, so a fixed number makes a model repeatable on any cluster;
+# raise it for training data too large for this many tasks.
+NUM_BLOCKS = 16
 # Share of pairs (in percent) that go to the training split.
 TRAIN_PERCENT = 80
 # Lateness allowed for hourly activity, in seconds after the end of the window.
@@ -41,6 +45,5 @@ class TrainConfig:
     train_percent: int = TRAIN_PERCENT
     # Grid points fitted at the same time within a fold.
     parallelism: int = 3
-    # ALS rating blocks; None uses the cluster's default parallelism.
-    num_blocks: int | None = None
-    extra: dict = field(default_factory=dict)
+    # ALS rating blocks (see NUM_BLOCKS).
+    num_blocks: int = NUM_BLOCKS

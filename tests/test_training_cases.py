@@ -99,3 +99,7 @@ def test_saved_model_gives_same_predictions(spark, scratch):
     assert by_mllib.keys() == by_bundle.keys() and by_mllib
     assert all(abs(by_mllib[k] - by_bundle[k]) < 1e-4 for k in by_mllib)
     assert rows.filter("side = 'user'").count() == bundle.user_factors.count()
+
+
+def test_number_of_blocks_does_not_follow_the_cluster():
+    assert TrainConfig().num_blocks == alsops.make_als(2, 0.1).getNumUserBlocks() == alsops.make_als(2, 0.1).getNumItemBlocks()
