@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Typed fields of one rating event.
 EVENT_SCHEMA = "UserId STRING, Score FLOAT, Time BIGINT, ProductId STRING"
 
+# Names and text must stand in double quotes.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # One entry of a stored recommendation list, as lookups return it.
 ENTRY_TYPE = "struct<item_index:int,rating:float,ProductId:string,Score:float>"
 
@@ -22,7 +25,7 @@ def message_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` holds a JSON object (bare NaN literals allowed)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    return F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
 
 
 def decode_event(text: Column) -> Column:
@@ -34,7 +37,7 @@ def decode_event(text: Column) -> Column:
     a quoted value gives null. Time takes a JSON integer; a quoted value gives
     null. A mistyped field nulls only itself.
     """
-    parsed = F.from_json(text, EVENT_SCHEMA)
+    parsed = F.from_json(text, EVENT_SCHEMA, STRICT_JSON)
     obj = is_json_object(text)
     # from_json also accepts the quoted strings "NaN" and "Infinity" for a FLOAT
     # field; such a value is quoted, so it must read as null. Bare NaN makes the

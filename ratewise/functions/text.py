@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 _ASCII_SPACE = r"[ \t\n\r\f\x0B]"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Unicode white space (the White_Space property) plus the byte-order mark,
 # which typed input often carries at its start.
 _UNICODE_SPACE = r"[\p{IsWhite_Space}\x{FEFF}]"
 
 
 def strip_ascii_space(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", "")
 
 
 def parse_score(c: Column) -> Column:
@@ -30,7 +30,7 @@ def parse_score(c: Column) -> Column:
     s = strip_ascii_space(c)
     return (
         F.when(s == F.lit("NaN"), F.lit(float("nan")).cast("float"))
-        .when(s.rlike(_DECIMAL), s.cast("float"))
+        .when(s.rlike(_DECIMAL), s.try_cast("float"))
         .otherwise(F.lit(None).cast("float"))
     )
 

@@ -80,7 +80,9 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 
 def lateness_categories(events: DataFrame) -> DataFrame:
     """day (UTC date of arrival), lateness in seconds and its category."""
-    lateness = (F.unix_seconds("ts") - F.col("Time")).alias("lateness")
+    # A difference that does not fit in 64 bits counts as the largest that does.
+    limit = F.when(F.col("Time") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    lateness = F.coalesce(F.try_subtract(F.unix_seconds("ts"), F.col("Time")), limit).alias("lateness")
     df = events.select(utc_day_of_timestamp(F.col("ts")).alias("day"), lateness)
     category = (
         F.when(F.col("lateness") < 0, F.lit("future"))

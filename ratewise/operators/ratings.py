@@ -76,7 +76,7 @@ def density_filter(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFram
     return filter_sparse_items(filter_sparse_users(ratings, min_count), min_count).select(*RATING_COLUMNS)
 
 
-def k_core(ratings: DataFrame, min_count: int = MIN_RATINGS, max_rounds: int = 1000) -> DataFrame:
+def k_core(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
     """Largest subset in which every user and product has ``min_count`` rows.
 
     Removes sparse users and products and counts again until a round removes
@@ -90,7 +90,7 @@ def k_core(ratings: DataFrame, min_count: int = MIN_RATINGS, max_rounds: int = 1
     checkpoint_root(spark)
     current = ratings.select(*RATING_COLUMNS).checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_rounds):
+    while True:  # every round but the last removes rows
         users = frequent_keys(current, "UserId", min_count)
         items = frequent_keys(current, "ProductId", min_count)
         nxt = current.join(users, "UserId", "left_semi").join(items, "ProductId", "left_semi").select(*RATING_COLUMNS)
@@ -100,7 +100,6 @@ def k_core(ratings: DataFrame, min_count: int = MIN_RATINGS, max_rounds: int = 1
         if new_size == size:
             return current
         size = new_size
-    raise RuntimeError(f"k-core did not converge in {max_rounds} rounds")
 
 
 def validation_reason(typed: DataFrame) -> F.Column:

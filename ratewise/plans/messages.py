@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.config import RATINGS_TOPIC
-from ratewise.functions.text import utc_day_of_seconds
+from ratewise.functions.text import in_timestamp_range, utc_day_of_seconds
 from ratewise.operators import events as ev
 from ratewise.operators import ratings as rops
 from ratewise.operators.scoring import dot
@@ -146,7 +146,7 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 def event_prediction_error(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of event time: deduplicated events, how many the saved model
     scores, and their root mean squared error."""
-    events = ev.first_arrivals(ev.valid_events(_messages(spark, root)))
+    events = ev.first_arrivals(ev.valid_events(_messages(spark, root)).filter(in_timestamp_range(F.col("Time"))))
     bundle = load_bundle(spark, root)
     uf = bundle.user_dictionary.join(bundle.user_factors.select(F.col("id").alias("user_index"), F.col("features").alias("uf")), "user_index")
     itf = bundle.item_dictionary.join(bundle.item_factors.select(F.col("id").alias("item_index"), F.col("features").alias("itf")), "item_index")

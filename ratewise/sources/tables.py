@@ -62,7 +62,8 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as text by header name with standard quoting, so ids
     such as ``007`` stay intact, doubled quotes and line breaks inside quoted
     fields do not shift columns, and no inference pass is made. ``Time`` is then
-    read as an integer where it is one. A multi-line CSV cannot be split, so
+    read as an integer where it is one. Exports without a ``review_id`` get one
+    (unique, not consecutive). A multi-line CSV cannot be split, so
     convert large exports to Parquet once and read that afterwards.
     """
     raw = (
@@ -75,6 +76,8 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     require_columns(raw, RATING_FIELDS, "review export")
+    if "review_id" not in raw.columns:
+        raw = raw.withColumn("review_id", F.monotonically_increasing_id())
     return raw.withColumn("Time", F.expr("try_cast(trim(Time) AS BIGINT)"))
 
 

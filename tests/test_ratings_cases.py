@@ -146,3 +146,11 @@ def test_split_matches_md5_rule(spark):
     for u, p in pairs:
         bucket = int(hashlib.md5(f"42|{u}|{p}".encode()).hexdigest()[:8], 16) % 100
         assert got[(u, p)] == (bucket < 80)
+
+
+def test_score_followed_by_a_unicode_line_break_is_no_number(spark):
+    from ratewise.functions.text import parse_score
+
+    rows = [("4\u0085",), ("4\u2028",), ("4\n",), (" 4.5 ",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_score(F.col("s"))).collect()]
+    assert got == [None, None, 4.0, 4.5]
