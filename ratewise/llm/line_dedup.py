@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ratewise.llm.common import stored
 from ratewise.sources.tables import read_table
 
-# Lines per chunk on average.
-CHUNK_LINES = 3
+# One in so many hashes of neighbouring lines can begin a chunk, unless the place
+# before could too; that gives chunks of two lines or more, four on average.
+BOUNDARY_ODDS = 2
 # A line with this many words is a passage by itself. Shorter lines are only
 # removed together with a neighbour.
 PASSAGE_WORDS = 50
@@ -33,9 +34,13 @@ def chunk_lines(lines: Column) -> Column:
     or several lines."""
     marks = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), (_n_words(x) >= PASSAGE_WORDS).alias("long")))
 
-    def begins(mark: Column, previous: Column) -> Column:
-        rolling = F.pmod(F.xxhash64(previous["hash"], mark["hash"]), F.lit(CHUNK_LINES)) == 0
-        return previous.isNull() | mark["long"] | previous["long"] | rolling
+    def rolls(marks: Column, i: Column) -> Column:
+        pair = F.xxhash64(F.get(marks, i - 1)["hash"], F.get(marks, i)["hash"])
+        return (i > 0) & (F.pmod(pair, F.lit(BOUNDARY_ODDS)) == 0)
+
+    def begins(marks: Column, i: Column) -> Column:
+        beside_long = F.get(marks, i)["long"] | F.coalesce(F.get(marks, i - 1)["long"], F.lit(True))
+        return beside_long | (rolls(marks, i) & ~rolls(marks, i - 1))
 
     def chunk(start: Column, end: Column, marks: Column) -> Column:
         own = F.slice(marks, start + 1, end - start)
@@ -47,7 +52,7 @@ def chunk_lines(lines: Column) -> Column:
         F.array(marks),
         lambda m: F.struct(
             m.alias("marks"),
-            F.filter(F.transform(m, lambda x, i: F.when(begins(x, F.get(m, i - 1)), i)), lambda i: i.isNotNull()).alias("starts"),
+            F.filter(F.transform(m, lambda x, i: F.when(begins(m, i), i)), lambda i: i.isNotNull()).alias("starts"),
         ),
     )
     return F.flatten(

@@ -130,9 +130,9 @@ def label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
         if step % 20 == 19:
             shared = np.zeros((votes.shape[1],) * 2)
             for k in (0, 1):
-                rest = votes - fires[k]
+                rest = votes - mass[:, k] @ votes / mass[:, k].sum()
                 spread = (rest * mass[:, [k]]).T @ rest
-                scale = np.sqrt(np.diag(spread)) + 1e-9
+                scale = np.sqrt(np.diag(spread) + 1)  # a voter that hardly varies repeats nobody
                 shared += base[k] * np.clip(spread / np.outer(scale, scale), 0, 1)
             np.fill_diagonal(shared, 1)
             voice = 1 / shared.sum(axis=1)
