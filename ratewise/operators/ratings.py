@@ -40,7 +40,7 @@ def keep_order(time: str = "Time", score: str = "Score") -> F.Column:
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (UserId, ProductId): the latest Time, then the highest Score.
 
-    A hash aggregate on the pair, with map-side partial aggregation, so a user
+    A aggregate with a partial step before the shuffle on the pair, with map-side partial aggregation, so a user
     with very many rows does not land on one task.
     """
     kept = ratings.groupBy("UserId", "ProductId").agg(F.max(F.struct(keep_order(), "Score", "Time")).alias("k"))
