@@ -60,8 +60,10 @@ def test_plan_places_every_piece_and_beats_best_fit(low, high, n):
 
 
 def test_search_finds_what_best_fit_misses():
-    # Best-fit decreasing needs four sequences of 10 here: 6+3, 5+5, 4+3+3 is out of its reach.
-    assert sum(n for _, n in plan_sequences({5: 1, 4: 1, 3: 2, 2: 2, 1: 1}, 10)) == 2
+    # Best-fit decreasing joins 5 and 4 and then has no room for the last 2.
+    counts = {5: 1, 4: 2, 3: 1, 2: 2}
+    assert sum(n for _, n in best_fit_plan(counts, 10)) == 3
+    assert sorted(plan_sequences(counts, 10)) == [((4, 4, 2), 1), ((5, 3, 2), 1)]
 
 
 def test_sequences_have_no_gaps(documents, odd_rows, tokenizer_file):
