@@ -11,6 +11,12 @@ EVENT_SCHEMA = "UserId STRING, Score FLOAT, Time BIGINT, ProductId STRING"
 # Names and text must stand in double quotes.
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# A JSON string in its quotes, and the characters of a JSON number.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+# A number that is a member's value, after all that stands before it.
+_NUMBER_VALUE = rf'\G((?:[^"]|{_STRING}(?!\s*+:\s*+{_NUMBER}))*+{_STRING}\s*+:\s*+)({_NUMBER})'
+
 # One entry of a stored recommendation list, as lookups return it.
 ENTRY_TYPE = "struct<item_index:int,rating:float,ProductId:string,Score:float>"
 
@@ -23,9 +29,26 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_json(text: Column, allow_nan: bool = False) -> Column:
+    """True when the whole of ``text`` is one JSON value; false otherwise.
+
+    Repeated keys are allowed, and the bare literal NaN if ``allow_nan``. Spark's
+    parsers stop after the first value, so the text is read as the first entry of
+    a list whose second is a digest of the text: anything after the value moves
+    or hides that.
+    """
+    digest = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    entries = F.from_json(wrapped, "array<string>", {**STRICT_JSON, "allowNonNumericNumbers": str(allow_nan).lower()})
+    whole = (F.size(entries) == 2) & (F.get(entries, 1) == digest)
+    if allow_nan:  # the parser then takes infinite numbers too
+        whole &= ~(text.rlike("INF|Infinity") & F.regexp_replace(text, _STRING, "").rlike("INF|Infinity"))
+    return F.coalesce(whole, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` holds a JSON object (bare NaN literals allowed)."""
-    return F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
+    """True when ``text`` holds one JSON object and nothing else (bare NaN literals allowed)."""
+    return text.rlike(r"^\s*\{") & is_json(text, allow_nan=True)
 
 
 def decode_event(text: Column) -> Column:
@@ -33,12 +56,11 @@ def decode_event(text: Column) -> Column:
 
     Non-object or unreadable text gives all-null fields. Keys match by exact
     name. Ids keep string values unchanged and render other JSON values as their
-    JSON text (7 gives '7'). Score takes a JSON number or the bare literal NaN;
-    a quoted value gives null. Time takes a JSON integer; a quoted value gives
-    null. A mistyped field nulls only itself.
+    JSON text (7 gives '7', 7.10 gives '7.10'). Score takes a JSON number or the
+    bare literal NaN; a quoted value gives null. Time takes a JSON integer; a
+    quoted value gives null. A mistyped field nulls only itself.
     """
     parsed = F.from_json(text, EVENT_SCHEMA, STRICT_JSON)
-    obj = is_json_object(text)
     # from_json also accepts the quoted strings "NaN" and "Infinity" for a FLOAT
     # field; such a value is quoted, so it must read as null. Bare NaN makes the
     # text unreadable as strict JSON, so the variant check below is null then.
@@ -46,27 +68,29 @@ def decode_event(text: Column) -> Column:
     special = F.isnan(score) | (F.abs(score) == F.lit(float("inf")))
     quoted = variant_kind(F.try_variant_get(F.try_parse_json(text), "$.Score", "variant")) == F.lit("STRING")
     score = F.when(special & F.coalesce(quoted, F.lit(False)), F.lit(None).cast("float")).otherwise(score)
-    return F.when(
-        obj,
-        F.struct(
-            parsed.getField("UserId").alias("UserId"),
-            score.alias("Score"),
-            parsed.getField("Time").alias("Time"),
-            parsed.getField("ProductId").alias("ProductId"),
-        ),
-    ).otherwise(
-        F.struct(
-            F.lit(None).cast("string").alias("UserId"),
-            F.lit(None).cast("float").alias("Score"),
-            F.lit(None).cast("bigint").alias("Time"),
-            F.lit(None).cast("string").alias("ProductId"),
-        )
-    )
+
+    def id_text(name: str) -> Column:
+        # The parser rewrites numbers (7.10 as 7.1), so they are read as text.
+        value = parsed.getField(name)
+        as_text = F.from_json(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"'), f"{name} STRING", STRICT_JSON)
+        return F.when(value.rlike(rf"^{_NUMBER}\z") & value.rlike("[.E]"), as_text.getField(name)).otherwise(value)
+
+    fields = {"UserId": id_text("UserId"), "Score": score, "Time": parsed.getField("Time"), "ProductId": id_text("ProductId")}
+    obj = is_json_object(text)
+    return F.struct(*(F.when(obj, value).alias(name) for name, value in fields.items()))
 
 
 def payload_variant(text: Column) -> Column:
-    """Parse stored text as a variant; null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse stored text as a variant; null when it is not valid JSON.
+
+    A variant cannot hold repeated keys. A list whose entries have some is
+    reduced to the fields of ``ENTRY_TYPE``, each with its last value; another
+    such object becomes an empty one.
+    """
+    fields = ", ".join(f"{name} variant" for name in ("item_index", "rating", "ProductId", "Score"))
+    entries = F.transform(F.from_json(text, "array<string>"), lambda e: F.coalesce(F.to_json(F.from_json(e, fields)), F.lit("null")))
+    reduced = F.when(text.rlike(r"^\s*\["), F.concat(F.lit("["), F.array_join(entries, ","), F.lit("]"))).otherwise("{}")
+    return F.when(is_json(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(reduced)))
 
 
 def variant_kind(v: Column) -> Column:
