@@ -15,7 +15,7 @@ from ratewise.plans.ratings import quarantine_rejected
 from ratewise.session import run_folder
 from ratewise.sources import sinks
 from ratewise.sources.model_store import load_bundle
-from ratewise.sources.tables import read_table, require_columns, RATING_FIELDS
+from ratewise.sources.tables import read_table
 
 # Decoding in SQL: keys by exact name; ids keep strings and render other JSON
 # values as JSON text; Score takes JSON numbers, Time JSON integers.
@@ -160,13 +160,6 @@ def event_prediction_error(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def published_messages(reviews: DataFrame) -> DataFrame:
-    """(review_id, key, value) for every valid review; nothing is deduplicated."""
-    require_columns(reviews, RATING_FIELDS, "reviews")
-    checked = rops.validate_reviews(reviews)
-    return ev.encode_messages(checked.filter(F.col("reason").isNull()))
-
-
 def publish(reviews: DataFrame, sink: str, quarantine: str, topic: str = RATINGS_TOPIC,
             kafka_servers: str | None = None) -> None:
     """Producer job: publish valid reviews as keyed rating messages and write
@@ -181,7 +174,7 @@ def publish(reviews: DataFrame, sink: str, quarantine: str, topic: str = RATINGS
         sinks.write_kafka(messages.select("key", "value"), kafka_servers, topic)
     else:
         messages.write.mode("overwrite").parquet(sink)
-    quarantine_rejected(reviews, checked, quarantine)
+    quarantine_rejected(checked, quarantine)
 
 
 def publish_rating_events(spark: SparkSession, root: str) -> DataFrame:

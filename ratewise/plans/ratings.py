@@ -153,25 +153,19 @@ def clean_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_ratings(_reviews(spark, root))
 
 
-def quarantine_rejected(reviews: DataFrame, checked: DataFrame, path: str) -> None:
+def quarantine_rejected(checked: DataFrame, path: str) -> None:
     """Write the rejected reviews, raw fields and reason, to ``path``."""
-    raw = reviews.select(
-        "review_id",
-        F.col("UserId").alias("raw_user"),
-        F.col("ProductId").alias("raw_product"),
-        F.col("Score").cast("string").alias("raw_score"),
-        F.col("Time").alias("raw_time"),
+    rejected = checked.filter(F.col("reason").isNotNull()).select(
+        "review_id", "reason", F.col("UserId").alias("raw_user"), F.col("ProductId").alias("raw_product"), "raw_score", F.col("Time").alias("raw_time")
     )
-    rejected = checked.filter(F.col("reason").isNotNull()).select("review_id", "reason").join(raw, "review_id")
     rejected.write.mode("overwrite").parquet(path)
 
 
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Each review with the reason it cannot become a rating message (null if
     valid); rejected reviews are also written to a quarantine table."""
-    reviews = _reviews(spark, root)
-    checked = ops.validate_reviews(reviews)
-    quarantine_rejected(reviews, checked, f"{run_folder(spark, 'validate_reviews')}/quarantine")
+    checked = ops.validate_reviews(_reviews(spark, root))
+    quarantine_rejected(checked, f"{run_folder(spark, 'validate_reviews')}/quarantine")
     return checked.select("review_id", "reason")
 
 
@@ -193,34 +187,25 @@ def prepare_training_ratings(spark: SparkSession, root: str) -> DataFrame:
 def density_filter_report(spark: SparkSession, root: str, min_count: int = MIN_RATINGS) -> DataFrame:
     """Rows, users and products left after deduplication and each filter step.
 
-    The clean ratings are computed once: each row is tagged with whether it
-    survives the user step and the item step, and one aggregate counts all
-    three stages.
+    Rows are first counted by user and by product, and the stages follow from
+    those counts, so no row is copied for a distinct count.
     """
     clean = clean_ratings(spark, root)
-    users = ops.frequent_keys(clean, "UserId", min_count).withColumn("u_ok", F.lit(True))
-    step1 = clean.join(users, "UserId", "left").withColumn("u_ok", F.coalesce("u_ok", F.lit(False)))
-    items = ops.frequent_keys(step1.filter("u_ok"), "ProductId", min_count).withColumn("i_ok", F.lit(True))
-    tagged = step1.join(items, "ProductId", "left").withColumn("i_ok", F.col("u_ok") & F.coalesce("i_ok", F.lit(False)))
-
-    def counts(flag):
-        cond = F.lit(True) if flag is None else F.col(flag)
-        return [
-            F.count(F.when(cond, 1)).alias(f"r_{flag}"),
-            F.count_distinct(F.when(cond, F.col("UserId"))).alias(f"u_{flag}"),
-            F.count_distinct(F.when(cond, F.col("ProductId"))).alias(f"p_{flag}"),
-        ]
-
-    agg = tagged.agg(*counts(None), *counts("u_ok"), *counts("i_ok"))
-    return agg.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("deduplicated").alias("stage"), F.col("r_None").alias("n_rows"), F.col("u_None").alias("n_users"), F.col("p_None").alias("n_items")),
-                F.struct(F.lit("user_filter").alias("stage"), F.col("r_u_ok").alias("n_rows"), F.col("u_u_ok").alias("n_users"), F.col("p_u_ok").alias("n_items")),
-                F.struct(F.lit("item_filter").alias("stage"), F.col("r_i_ok").alias("n_rows"), F.col("u_i_ok").alias("n_users"), F.col("p_i_ok").alias("n_items")),
-            )
-        ).alias("s")
-    ).select("s.*")
+    total = lambda n, keep: F.coalesce(F.sum(F.when(keep, F.col(n))), F.lit(0)).cast("bigint")
+    present, enough = F.lit(True), F.col("n") >= min_count
+    by_user = clean.groupBy("UserId").agg(F.count(F.lit(1)).alias("n")).agg(
+        total("n", present).alias("r0"), F.count(F.lit(1)).alias("u0"), total("n", enough).alias("r1"), F.count(F.when(enough, 1)).alias("u1")
+    )
+    frequent = ops.frequent_keys(clean, "UserId", min_count).select("UserId", F.lit(1).alias("kept"))
+    by_item = clean.join(frequent, "UserId", "left").groupBy("ProductId").agg(F.count("kept").alias("n")).agg(
+        F.count(F.lit(1)).alias("p0"), F.count(F.when(F.col("n") > 0, 1)).alias("p1"), total("n", enough).alias("r2"), F.count(F.when(enough, 1)).alias("p2")
+    )
+    left = ops.density_filter(clean, min_count).agg(F.count_distinct("UserId").alias("u2"))
+    stages = [
+        F.struct(F.lit(name).alias("stage"), F.col(f"r{k}").alias("n_rows"), F.col(f"u{k}").alias("n_users"), F.col(f"p{k}").alias("n_items"))
+        for k, name in enumerate(("deduplicated", "user_filter", "item_filter"))
+    ]
+    return with_scalar(with_scalar(by_user, by_item), left).select(F.explode(F.array(*stages)).alias("s")).select("s.*")
 
 
 def residual_sparse_users(spark: SparkSession, root: str, min_count: int = MIN_RATINGS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewise.config import TOP_N
 from ratewise.functions.text import split_bucket, strip_unicode_space
 from ratewise.operators import ratings as rops
-from ratewise.operators.scoring import explode_recommendations, predict_pairs, recommend, recommendations_json
+from ratewise.operators.scoring import dot, explode_recommendations, recommend, recommendations_json
 from ratewise.sources.model_store import ModelBundle, load_bundle
 from ratewise.sources.tables import read_table
 
@@ -183,12 +183,13 @@ def recommend_requested_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Each dictionary meets its factors first, so the ratings are joined only twice."""
     bundle = _bundle(spark, root)
-    clean = rops.clean_ratings(read_table(spark, root, "reviews"))
-    pairs = clean.join(bundle.user_dictionary, "UserId", "inner").join(bundle.item_dictionary, "ProductId", "inner")
-    return predict_pairs(pairs, bundle.user_factors, bundle.item_factors).select(
-        "UserId", "ProductId", "Score", "user_index", "item_index", "prediction"
-    )
+    users = bundle.known_users().withColumnRenamed("features", "_user")
+    factors = bundle.item_factors.select(F.col("id").alias("item_index"), F.col("features").alias("_item"))
+    items = bundle.item_dictionary.join(factors, "item_index")
+    pairs = rops.clean_ratings(read_table(spark, root, "reviews")).join(users, "UserId").join(items, "ProductId")
+    return pairs.select("UserId", "ProductId", "Score", "user_index", "item_index", dot(F.col("_user"), F.col("_item")).alias("prediction"))
 
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,16 +46,19 @@ def load_bundle(spark: SparkSession, path: str, version: str | None = None) -> M
     """Load the four tables of a bundle folder (or of a table root)."""
     tables = {name: read_table(spark, path, name) for name in BUNDLE_TABLES}
     if version is None:
-        version = _manifest_version(spark, path) or "unversioned"
+        version = next(iter(_manifest_versions(spark, f"{path.rstrip('/')}/manifest")), "unversioned")
     return ModelBundle(version=version, **tables)
 
 
-def _manifest_version(spark: SparkSession, path: str) -> str | None:
+def _manifest_versions(spark: SparkSession, path: str) -> list[str]:
+    """Versions named by the manifests that ``path`` matches; none if there are none."""
     try:
-        row = spark.read.parquet(f"{path.rstrip('/')}/manifest").select("model_version").first()
-    except Exception:
-        return None
-    return row["model_version"] if row else None
+        manifests = spark.read.schema("model_version string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [r.v for r in manifests.agg(F.max("model_version").alias("v")).collect() if r.v]
 
 
 def new_version() -> str:
@@ -94,9 +98,5 @@ def save_bundle(
 
 def latest_complete_version(spark: SparkSession, model_root: str) -> str | None:
     """Folder of the newest version under ``model_root`` that has a manifest."""
-    try:
-        manifests = spark.read.option("recursiveFileLookup", False).parquet(f"{model_root.rstrip('/')}/*/manifest")
-    except Exception:
-        return None
-    row = manifests.agg(F.max("model_version").alias("v")).first()
-    return f"{model_root.rstrip('/')}/{row['v']}" if row and row["v"] else None
+    versions = _manifest_versions(spark, f"{model_root.rstrip('/')}/*/manifest")
+    return f"{model_root.rstrip('/')}/{versions[0]}" if versions else None

@@ -29,3 +29,27 @@ def test_publish_command_writes_messages_and_quarantine(spark, data_dir, scratch
     published = spark.read.parquet(sink).count()
     rejected = spark.read.parquet(quarantine).count()
     assert published + rejected == spark.read.parquet(reviews).count()
+
+
+def test_score_command_reads_kafka_and_writes_to_a_database(spark, monkeypatch):
+    from ratewise.sources import sinks
+    from ratewise.streaming import scoring, sources
+
+    seen = {}
+    monkeypatch.setattr(sources, "kafka_message_stream", lambda spark, servers, topic: (servers, topic))
+    monkeypatch.setattr(sinks, "jdbc_log_sink", lambda url, table: (url, table))
+    monkeypatch.setattr(scoring, "score_with_newest_model", lambda messages, model, log, ck, trigger, sink: seen.update(source=messages, sink=sink))
+    assert cli.main(["score", "--kafka-servers", "host:1", "--topic", "t", "--model", "m", "--checkpoint", "c",
+                     "--jdbc-url", "jdbc:x", "--jdbc-table", "lists"]) == 0
+    assert seen == {"source": ("host:1", "t"), "sink": ("jdbc:x", "lists")}
+
+
+def test_refresh_and_score_commands(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    models, log = os.path.join(scratch, "models"), os.path.join(scratch, "log")
+    messages = os.path.join(root, "rating_messages.parquet")
+    assert cli.main(["refresh", "--reviews", os.path.join(root, "reviews.parquet"), "--messages", messages, "--model-root", models,
+                     "--ranks", "2", "--reg-params", "0.1", "--folds", "2", "--max-iter", "3", "--blocks", "2"]) == 0
+    assert cli.main(["score", "--messages", messages, "--model", models, "--log", log, "--checkpoint", os.path.join(scratch, "ck"), "--once"]) == 0
+    versions = {r.model_version for r in spark.read.parquet(log).select("model_version").distinct().collect()}
+    assert versions == {os.path.basename(latest_complete_version(spark, models))}

@@ -103,3 +103,30 @@ def test_saved_model_gives_same_predictions(spark, scratch):
 
 def test_number_of_blocks_does_not_follow_the_cluster():
     assert TrainConfig().num_blocks == alsops.make_als(2, 0.1).getNumUserBlocks() == alsops.make_als(2, 0.1).getNumItemBlocks()
+
+
+def test_ranking_quality_by_hand(spark):
+    from ratewise.plans.training import ranking_quality
+
+    lists = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", "p")], "UserId string, ProductId string")
+    relevant = spark.createDataFrame([("a", "q"), ("a", "x"), ("b", "P"), ("c", "p")], "UserId string, ProductId string")
+    got = sorted(tuple(r) for r in ranking_quality(lists, relevant).collect())
+    assert got == [("a", 2, 1, 0.2, 0.5), ("b", 1, 0, 0.0, 0.0), ("c", 1, 0, 0.0, 0.0)]
+
+
+def test_lists_of_a_new_model(spark, data_dir):
+    from ratewise.plans.ratings import split_ratings
+    from ratewise.plans.training import precision_at_k, trained_model_top5
+
+    root = os.path.join(data_dir, "sf0.001")
+    config = TrainConfig(ranks=(2,), reg_params=(0.1,), num_folds=2, max_iter=3, num_blocks=2)
+    train = split_ratings(spark, root).where("is_train").collect()
+    lists = {}
+    for r in trained_model_top5(spark, root, config).collect():
+        lists.setdefault(r.UserId, []).append((r["rank"], r.ProductId, r.rating))
+    assert set(lists) == {r.UserId for r in train}
+    for rows in lists.values():
+        ranks, products, ratings = zip(*sorted(rows))
+        assert ranks == (1, 2, 3, 4, 5) and len(set(products)) == 5 and list(ratings) == sorted(ratings, reverse=True)
+        assert set(products) <= {r.ProductId for r in train}
+    assert all(r.n_hits <= min(5, r.n_relevant) for r in precision_at_k(spark, root, config).collect())
