@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import json as js
 from ratewise.functions.text import format_score_text, strip_unicode_space
 from ratewise.operators.latest import LOG_ORDER, latest_log_rows
+from ratewise.plans.messages import DECODE_CTE_SQL
 from ratewise.session import run_folder
 from ratewise.sources.tables import read_table
 
@@ -145,6 +146,26 @@ SELECT UserId, old_version, new_version, CAST(len(old_items) AS BIGINT) AS n_old
 FROM paired WHERE old_version IS NOT NULL
 """
 
+RECOMMENDATION_HIT_RATE_SQL = DECODE_CTE_SQL + r"""
+, src AS (
+  SELECT log_id, recommendations AS t FROM recommendation_log
+  WHERE json_valid(recommendations) AND json_type(CASE WHEN json_valid(recommendations) THEN recommendations END) = 'ARRAY'
+)
+""" + ENTRIES_CTE_SQL + r"""
+, products AS (
+  SELECT DISTINCT p.log_id, coalesce(d.ProductId, p.ProductId) AS ProductId
+  FROM parsed p LEFT JOIN item_dictionary d ON d.item_index = p.item_index
+), events AS (
+  SELECT DISTINCT UserId, ProductId, Score, "Time" FROM valid
+), placed AS (
+  SELECT e.*, l.log_id, l.model_version
+  FROM events e JOIN recommendation_log l ON l.UserId = e.UserId AND epoch_us(l.written_at) <= CAST(e."Time" AS HUGEINT) * 1000000
+  QUALIFY row_number() OVER (PARTITION BY e.UserId, e.ProductId, e.Score, e."Time" ORDER BY l.written_at DESC, l.batch_id DESC, l.log_id DESC) = 1
+)
+SELECT p.model_version, count(*) AS n_events, count(DISTINCT p.UserId) AS n_users, count(h.log_id) AS n_hits, count(h.log_id) / count(*) AS hit_rate
+FROM placed p LEFT JOIN products h ON h.log_id = p.log_id AND h.ProductId = p.ProductId GROUP BY p.model_version
+"""
+
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "recommendation_log")
@@ -260,18 +281,19 @@ def replayed_batch_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return agg.filter(F.col("n_rows") >= 2)
 
 
-def decoded_entries(latest: DataFrame, item_dictionary: DataFrame) -> DataFrame:
+def decoded_entries(latest: DataFrame, item_dictionary: DataFrame, keep: tuple = ("UserId",)) -> DataFrame:
     """One row per entry of each non-empty stored list, with ProductId restored
-    from the dictionary where the entry has an item_index."""
+    from the dictionary where the entry has an item_index. The columns ``keep``
+    of the list's row are kept."""
     v = js.payload_variant(F.col("recommendations"))
     lists = latest.filter((js.variant_kind(v) == F.lit("ARRAY")) & (F.size(js.variant_entries(v)) > 0))
-    rows = lists.select("UserId", F.posexplode(js.variant_entries(v)).alias("pos", "e")).select(
-        "UserId", (F.col("pos") + 1).cast("int").alias("position"), js.entry_struct(F.col("e")).alias("x")
+    rows = lists.select(*keep, F.posexplode(js.variant_entries(v)).alias("pos", "e")).select(
+        *keep, (F.col("pos") + 1).cast("int").alias("position"), js.entry_struct(F.col("e")).alias("x")
     )
     dic = item_dictionary.select(F.col("item_index").alias("_ii"), F.col("ProductId").alias("_pid"))
     joined = rows.join(dic, F.col("x.item_index") == F.col("_ii"), "left")
     return joined.select(
-        "UserId",
+        *keep,
         "position",
         F.col("x.item_index").alias("item_index"),
         F.coalesce("_pid", F.col("x.ProductId")).alias("ProductId"),
@@ -316,3 +338,41 @@ def version_overlap(spark: SparkSession, root: str) -> DataFrame:
         common.cast("bigint").alias("n_common"),
         F.when(union > 0, common / union).cast("double").alias("jaccard"),
     )
+
+
+def list_in_force(events: DataFrame, log: DataFrame, item_dictionary: DataFrame) -> DataFrame:
+    """``events`` (UserId, ProductId, Time) with the user's list at that time:
+    ``model_version`` and ``products``. Events before a user's first list are
+    left out.
+
+    Events and lists are put in order per user and day, and each day starts with
+    the last list of the days before, so a very active user is spread over days.
+    """
+    row = ("UserId", "written_at", "batch_id", "log_id", "model_version")
+    entries = decoded_entries(log, item_dictionary, row).select(*row, "ProductId")
+    lists = log.select(*row, F.lit(None).cast("string").alias("ProductId")).union(entries).groupBy(*row).agg(F.collect_set("ProductId").alias("products"))
+    # The first whole second at which the list is there.
+    written = F.ceil(F.unix_micros("written_at") / F.lit(1_000_000)).cast("bigint")
+    entry = F.struct("written_at", "batch_id", "log_id", "model_version", "products")
+    lists = lists.select("UserId", written.alias("Time"), F.lit(None).cast("string").alias("ProductId"), entry.alias("list"))
+    both = events.select("UserId", "Time", "ProductId", F.lit(None).cast(lists.schema["list"].dataType).alias("list")).union(lists)
+    both = both.withColumn("day", F.floor(F.col("Time") / 86400))
+
+    days = both.groupBy("UserId", "day").agg(F.max("list").alias("list"))
+    before = Window.partitionBy("UserId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("UserId", "day", F.max("list").over(before).alias("earlier"))
+    so_far = Window.partitionBy("UserId", "day").orderBy("Time", F.col("ProductId").isNotNull()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = both.withColumn("list", F.max("list").over(so_far)).where("ProductId IS NOT NULL").join(earlier, ["UserId", "day"])
+    current = placed.withColumn("list", F.coalesce("list", "earlier")).where("list IS NOT NULL")
+    return current.select("UserId", "ProductId", "Time", "list.model_version", "list.products")
+
+
+def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version: how many rating events fell on a product of the list
+    that the user had at that time."""
+    from ratewise.plans.streams import dedupe_rating_events
+
+    placed = list_in_force(dedupe_rating_events(spark, root), _log(spark, root), read_table(spark, root, "item_dictionary"))
+    hit = F.array_contains("products", F.col("ProductId"))
+    counts = placed.groupBy("model_version").agg(F.count("*").alias("n_events"), F.count_distinct("UserId").alias("n_users"), F.count_if(hit).alias("n_hits"))
+    return counts.withColumn("hit_rate", F.col("n_hits") / F.col("n_events"))
