@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.common import share_code, stored
-from ratewise.llm.components import Groups, connected_components
+from ratewise.llm.common import share_code
+from ratewise.llm.components import Groups
+from ratewise.operators.components import connected_components
+from ratewise.session import stored
 from ratewise.sources.tables import read_table
 
 THRESHOLD = 0.95

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.common import stored
-from ratewise.session import run_folder, state_partitions
+from ratewise.session import run_folder, state_partitions, stored
 from ratewise.sources.tables import stream_source_path, table_path
 
 # Files that one micro-batch takes.

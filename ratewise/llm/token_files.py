@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.common import share_code, stored
+from ratewise.llm.common import share_code
 from ratewise.llm.tokens import default_tokenizer, with_ids
-from ratewise.session import run_folder
+from ratewise.session import run_folder, stored
 from ratewise.sources.tables import read_table
 
 END_ID = 2
