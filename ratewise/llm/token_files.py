@@ -87,29 +87,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     rank_of = np.empty(size, "<u4")
     rank_of[by_rank] = np.arange(size)
 
-    def to_ranks(batches):
-        for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), dtype) for x in batch.column(1)]
-            packed = [pack(rank_of[x]) for x in ids]
-            columns = [batch.column(0), pa.array([len(x) for x in ids], pa.int64())]
-            columns += [pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
-
     def place(batches):
         shard, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            n = batch.column(1).to_numpy()
+            ids = [np.frombuffer(x.as_buffer(), dtype) for x in batch.column(1)]
+            packed = [pack(rank_of[x]) for x in ids]
+            n = np.array([len(x) for x in ids], np.int64)
             offsets = before + np.cumsum(n) - n
             before += int(n.sum())
-            columns = [pa.array(np.full(len(n), shard, np.int32)), pa.array(offsets), *batch.columns]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "offset", *batch.schema.names])
+            columns = [pa.array(np.full(len(n), shard, np.int32)), pa.array(offsets), batch.column(0), pa.array(n)]
+            columns += [pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "offset", "doc_id", "n_tokens", "control", "data"])
 
-    fields = "doc_id long, n_tokens long, control binary, data binary"
+    # Dealing out by range reads its input twice, so the ids are packed afterwards.
     (
-        encoded.mapInArrow(to_ranks, fields)
-        .repartitionByRange("doc_id")
+        encoded.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(place, f"shard int, offset long, {fields}")
+        .mapInArrow(place, "shard int, offset long, doc_id long, n_tokens long, control binary, data binary")
         .write.option("compression", "zstd")
         .parquet(f"{folder}/documents")
     )
