@@ -48,7 +48,9 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # The fast variant leaves out character offsets, which are not needed.
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many in one text, and cut the ids at the spaces."""
