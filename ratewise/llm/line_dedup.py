@@ -97,9 +97,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     found = with_chunks(copies).where("_chunks IS NOT NULL").select("_id", "_text_hash", lines.alias("lines"), F.explode("_chunks").alias("c"))
     texts = found.select("_id", "_text_hash", "c.*", F.concat_ws("\n", F.slice("lines", F.col("c.start") + 1, F.col("c.end") - F.col("c.start"))).alias("chunk"))
-    texts = stored(texts, "chunk-texts")
-    originals = texts.where("original").select("digest", F.col("chunk").alias("first_chunk")).distinct()
-    unequal = stored(texts.join(originals, "digest").where("chunk <> first_chunk").select("digest").distinct(), "unequal-chunks")
+    # Chunks are equal byte for byte if the smallest is the largest. Each task
+    # sends one row per digest, however often a passage occurs.
+    unequal = texts.groupBy("digest").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low <> high")
+    unequal = stored(unequal.select("digest"), "unequal-chunks")
     if not unequal.isEmpty():  # different chunks with one digest: go by their texts
         unsure = texts.join(unequal, "digest", "left_semi")
         exact = unsure.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
