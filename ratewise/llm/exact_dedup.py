@@ -3,8 +3,8 @@
 A stream reads new files of the corpus and keeps one small entry per distinct
 text, on disk and for good: its digest, the smallest ``doc_id`` that has it and
 where that row lies. Texts themselves never enter the state. Equal digests are
-only a hint: the bytes of every hit are compared with those of the row that the
-entry points to.
+only a hint: the whole texts of all rows that hit one entry are compared, byte
+for byte.
 """
 
 from __future__ import annotations
@@ -93,8 +93,10 @@ def deduplicate(spark: SparkSession, path: str, folder: str, files_per_batch: in
         "digest-hits",
     )
     copies = found.where("group_size > 1")
-    originals = copies.where("kept").select("digest", F.col("text").alias("original"))
-    differ = stored(copies.join(originals, "digest").where("text <> original").select("digest").distinct(), "digest-collisions")
+    # A group's texts are equal byte for byte if the smallest is the largest. Each
+    # task sends one row per digest, however large the group.
+    bounds = copies.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    differ = stored(bounds.where("low <> high").select("digest"), "digest-collisions")
     result = ["doc_id", "keep_id", "group_size", "kept", "digest"]
     if differ.isEmpty():
         return found.select(result)
