@@ -182,16 +182,22 @@ def recommend_requested_users(spark: SparkSession, root: str) -> DataFrame:
     return top_lists(bundle, requested_users(read_table(spark, root, "lookup_requests")))
 
 
-def predict_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Each dictionary meets its factors first, so the ratings are joined only twice."""
-    bundle = _bundle(spark, root)
+def predicted(bundle: ModelBundle, ratings: DataFrame) -> DataFrame:
+    """The model's ``prediction`` for each of ``ratings`` that it can score.
+
+    Each dictionary meets its factors first, so the ratings are joined only twice.
+    """
     users = bundle.known_users().withColumnRenamed("features", "_user")
     factors = bundle.item_factors.select(F.col("id").alias("item_index"), F.col("features").alias("_item"))
     items = bundle.item_dictionary.join(factors, "item_index")
-    pairs = rops.clean_ratings(read_table(spark, root, "reviews")).join(users, "UserId").join(items, "ProductId")
+    pairs = ratings.join(users, "UserId").join(items, "ProductId")
     return pairs.select("UserId", "ProductId", "Score", "user_index", "item_index", dot(F.col("_user"), F.col("_item")).alias("prediction"))
 
 
+def predict_clean(spark: SparkSession, root: str) -> DataFrame:
+    return predicted(_bundle(spark, root), rops.clean_ratings(read_table(spark, root, "reviews")))
+
+
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Saved-model prediction for each clean pair; cold-start pairs are dropped."""
     return predict_clean(spark, root)

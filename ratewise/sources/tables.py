@@ -14,6 +14,12 @@ from pyspark.sql import types as T
 # Columns a review export must provide to become a rating or a rating message.
 RATING_FIELDS = ("UserId", "ProductId", "Score", "Time")
 
+# Columns of a review export that hold integers; all others are text.
+INTEGER_FIELDS = ("review_id", "HelpfulnessNumerator", "HelpfulnessDenominator", "Time")
+
+# Stands for an empty field while a CSV file is read, to tell it from a pair of quotes.
+_EMPTY_FIELD = "\x00empty\x00"
+
 # Schema of a rating-topic record as a stream source hands it over.
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -61,9 +67,10 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every column is read as text by header name with standard quoting, so ids
     such as ``007`` stay intact, doubled quotes and line breaks inside quoted
-    fields do not shift columns, and no inference pass is made. ``Time`` is then
-    read as an integer where it is one. Exports without a ``review_id`` get one
-    (unique, not consecutive). A multi-line CSV cannot be split, so
+    fields do not shift columns, and no inference pass is made. An empty field is
+    null, a pair of quotes is empty text. ``INTEGER_FIELDS`` are then read as
+    integers where they are some. Exports without a ``review_id`` get one (unique,
+    not consecutive). A multi-line CSV cannot be split, so
     convert large exports to Parquet once and read that afterwards.
     """
     raw = (
@@ -72,13 +79,15 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("nullValue", _EMPTY_FIELD)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
     require_columns(raw, RATING_FIELDS, "review export")
     if "review_id" not in raw.columns:
         raw = raw.withColumn("review_id", F.monotonically_increasing_id())
-    return raw.withColumn("Time", F.expr("try_cast(trim(Time) AS BIGINT)"))
+    integers = [c for c in INTEGER_FIELDS if c in raw.columns]
+    return raw.withColumns({c: F.expr(f"try_cast(trim({c}) AS BIGINT)") for c in integers})
 
 
 def convert_reviews_csv(spark: SparkSession, csv_path: str, parquet_path: str, id_col: str = "review_id") -> None:

@@ -130,3 +130,34 @@ def test_lists_of_a_new_model(spark, data_dir):
         assert ranks == (1, 2, 3, 4, 5) and len(set(products)) == 5 and list(ratings) == sorted(ratings, reverse=True)
         assert set(products) <= {r.ProductId for r in train}
     assert all(r.n_hits <= min(5, r.n_relevant) for r in precision_at_k(spark, root, config).collect())
+
+
+def test_the_better_model_is_chosen(spark):
+    from ratewise.plans.training import compare_models
+    from ratewise.sources.model_store import ModelBundle
+
+    def model(user_feature):
+        users, items = spark.createDataFrame([(0, "U1")], "user_index int, UserId string"), spark.createDataFrame([(0, "P1"), (1, "P2")], "item_index int, ProductId string")
+        factors = [spark.createDataFrame(rows, "id int, features array<float>") for rows in ([(0, [user_feature])], [(0, [1.0]), (1, [2.0])])]
+        return ModelBundle(users, items, *factors)
+
+    # P3 is in no training row, and U2 is unknown to the models.
+    rows = [("U1", "P1", 3.0, True), ("U9", "P2", 3.0, True), ("U1", "P2", 4.0, False), ("U1", "P3", 1.0, False), ("U2", "P1", 1.0, False)]
+    ratings = spark.createDataFrame(rows, "UserId string, ProductId string, Score float, is_train boolean")
+    assert tuple(compare_models(model(1.0), model(2.0), ratings).first()) == (1, 2.0, 0.0, "trained")
+    assert tuple(compare_models(model(2.0), model(2.0), ratings).first()) == (1, 0.0, 0.0, "saved")
+    assert tuple(compare_models(model(1.0), model(2.0), ratings.limit(0)).first()) == (0, None, None, "saved")
+
+
+def test_scoring_gets_the_chosen_model(spark, data_dir, scratch):
+    from ratewise.plans.ratings import split_ratings
+    from ratewise.plans.training import train_and_choose
+    from ratewise.sources.model_store import latest_complete_version, load_bundle
+
+    root = os.path.join(data_dir, "sf0.001")
+    config = TrainConfig(ranks=(2,), reg_params=(0.1,), num_folds=2, max_iter=3, num_blocks=2)
+    reviews = spark.read.parquet(f"{root}/reviews.parquet")
+    result = train_and_choose(load_bundle(spark, root), reviews, split_ratings(spark, root), f"{scratch}/serving", f"{scratch}/new", config).first()
+    serving = load_bundle(spark, latest_complete_version(spark, f"{scratch}/serving"))
+    expected = load_bundle(spark, latest_complete_version(spark, f"{scratch}/new") if result.chosen == "trained" else root)
+    assert serving.user_factors.count() == expected.user_factors.count()
