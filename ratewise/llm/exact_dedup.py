@@ -82,7 +82,9 @@ def deduplicate(spark: SparkSession, path: str, folder: str, files_per_batch: in
     ``doc_id`` is kept only if no copy has an id. Other columns are ignored, and
     an empty corpus gives an empty result.
     """
-    entries = update_digest_state(spark, path, folder, files_per_batch, digest)
+    # Stored first: a join can only split a large group if its other side is not
+    # aggregated in the same stage.
+    entries = stored(update_digest_state(spark, path, folder, files_per_batch, digest), "digest-entries")
     rows = _located(spark.read.parquet(path), digest)
     first = (F.col("file") == F.col("kept.file")) & (F.col("row") == F.col("kept.row"))
     found = stored(

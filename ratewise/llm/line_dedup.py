@@ -87,6 +87,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = stored(chunks.select("_id", "_text_hash", "c.start", "c.end", "c.digest"), "line-chunks")
     place = F.struct(F.col("_id").isNull(), "_id", "_text_hash", "start")
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = stored(repeated, "repeated-digests")  # lets the join split very common passages
     copies = chunks.join(repeated, "digest").withColumn("original", place == F.col("first")).drop("first")
     copies = stored(copies, "repeated-chunks")
 
