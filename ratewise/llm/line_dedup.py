@@ -1,11 +1,10 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into chunks of lines at places that their own content chooses: a
-hash rolls over the hashes of neighbouring lines, and where it hits a fixed
-value a new chunk begins. A passage is therefore cut alike wherever it stands.
-Long lines, which hold a paragraph each, are chunks of their own. Of equal
-chunks the first stays, by ``doc_id`` and position, once the bytes have been
-compared.
+A passage is a run of whole lines with ``PASSAGE_WORDS`` words or more. From each
+line on, and up to each line, the shortest such run is taken. Those runs depend on
+their own lines alone, and together they cover every line of a longer passage, so
+a passage is found wherever it stands and whatever surrounds it. Of equal runs the
+first stays, by ``doc_id`` and position, once the bytes have been compared.
 """
 
 from __future__ import annotations
@@ -16,59 +15,58 @@ from pyspark.sql import functions as F
 from ratewise.session import stored
 from ratewise.sources.tables import read_table
 
-# One in so many hashes of neighbouring lines can begin a chunk, unless the place
-# before could too; that gives chunks of two lines or more, four on average.
-BOUNDARY_ODDS = 2
-# A line with this many words is a passage by itself. Shorter lines are only
-# removed together with a neighbour.
+# Runs of lines with fewer words may repeat.
 PASSAGE_WORDS = 50
 
 
 def _n_words(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
-def chunk_lines(lines: Column) -> Column:
-    """Chunks of an array of lines: ``start`` and ``end`` (line numbers, end
-    exclusive), ``digest``, and whether the chunk is a ``passage``: one long line
-    or several lines."""
-    marks = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), (_n_words(x) >= PASSAGE_WORDS).alias("long")))
-
-    def rolls(marks: Column, i: Column) -> Column:
-        pair = F.xxhash64(F.get(marks, i - 1)["hash"], F.get(marks, i)["hash"])
-        return (i > 0) & (F.pmod(pair, F.lit(BOUNDARY_ODDS)) == 0)
-
-    def begins(marks: Column, i: Column) -> Column:
-        beside_long = F.get(marks, i)["long"] | F.coalesce(F.get(marks, i - 1)["long"], F.lit(True))
-        return beside_long | (rolls(marks, i) & ~rolls(marks, i - 1))
-
-    def chunk(start: Column, end: Column, marks: Column) -> Column:
-        own = F.slice(marks, start + 1, end - start)
-        passage = (end - start > 1) | F.element_at(own, 1)["long"]
-        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.transform(own, lambda m: m["hash"])).alias("digest"), passage.alias("passage"))
-
-    # Bind the marks and the starts once each, as one-element arrays.
-    with_starts = F.transform(
-        F.array(marks),
-        lambda m: F.struct(
-            m.alias("marks"),
-            F.filter(F.transform(m, lambda x, i: F.when(begins(m, i), i)), lambda i: i.isNotNull()).alias("starts"),
-        ),
-    )
-    return F.flatten(
-        F.transform(
-            with_starts,
-            lambda x: F.transform(x["starts"], lambda s, k: chunk(s, F.coalesce(F.get(x["starts"], k + 1), F.size(x["marks"])), x["marks"])),
-        )
-    )
+    line = F.trim(F.translate(line, "\t\r", "  "))
+    return F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+
+
+def shortest_passages(lines: Column) -> Column:
+    """The shortest passages from each line of an array on and up to each line:
+    ``start`` and ``end`` (line numbers, end exclusive) and ``digest``. Blank lines
+    neither begin nor end a passage."""
+    marks = F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("hash"), _n_words(x).alias("words")))
+
+    def reach(near: Column) -> Column:
+        """The last line needed, and the words up to it, going through ``near``."""
+        begin = F.struct(F.lit(None).cast("int").alias("line"), F.lit(0).alias("words"))
+        further = lambda a, x: F.when(a["words"] >= PASSAGE_WORDS, a).otherwise(F.struct(x["line"].alias("line"), (a["words"] + x["words"]).alias("words")))
+        return F.aggregate(near, begin, further)
+
+    def run(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), (end + 1).alias("end"))
+
+    def onward(filled: Column, x: Column, k: Column) -> Column:
+        last = reach(F.slice(filled, k + 1, PASSAGE_WORDS))
+        return F.when(last["words"] >= PASSAGE_WORDS, run(x["line"], last["line"]))
+
+    def backward(filled: Column, x: Column, k: Column) -> Column:
+        first = reach(F.reverse(F.slice(filled, F.greatest(k + 2 - PASSAGE_WORDS, F.lit(1)), F.least(k + 1, F.lit(PASSAGE_WORDS)))))
+        # With fewer words before this line, the run from its first line on is the same.
+        return F.when(first["words"] - x["words"] >= PASSAGE_WORDS, run(first["line"], x["line"]))
+
+    def runs(filled: Column) -> Column:
+        both = F.concat(F.transform(filled, lambda x, k: onward(filled, x, k)), F.transform(filled, lambda x, k: backward(filled, x, k)))
+        return F.filter(both, lambda r: r.isNotNull())
+
+    def digests(marks: Column) -> Column:
+        digest = lambda r: F.xxhash64(F.transform(F.slice(marks, r["start"] + 1, r["end"] - r["start"]), lambda m: m["hash"]))
+        found = F.flatten(F.transform(F.array(F.filter(marks, lambda m: m["words"] > 0)), runs))
+        return F.transform(found, lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), digest(r).alias("digest")))
+
+    # Arrays that are used more than once are bound as one-element arrays.
+    return F.flatten(F.transform(F.array(marks), digests))
 
 
 def _without(lines: Column, removed: Column) -> Column:
-    """The lines outside the ``removed`` ranges, which are in order."""
+    """The lines outside the ``removed`` ranges, whose starts and ends both ascend."""
 
     def kept(k: Column) -> Column:
         begin = F.coalesce(F.get(removed, k - 1)["end"], F.lit(0))
-        return F.slice(lines, begin + 1, F.coalesce(F.get(removed, k)["start"], F.size(lines)) - begin)
+        return F.slice(lines, begin + 1, F.greatest(F.coalesce(F.get(removed, k)["start"], F.size(lines)) - begin, F.lit(0)))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), kept))
 
@@ -83,12 +81,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"))
     lines = F.split("text", "\n")
-    chunks = docs.where("text IS NOT NULL").select(*key, F.explode(chunk_lines(lines)).alias("c")).where("c.passage")
+    chunks = docs.where("text IS NOT NULL").select(*key, F.explode(shortest_passages(lines)).alias("c"))
     chunks = stored(chunks.select("_id", "_text_hash", "c.start", "c.end", "c.digest"), "line-chunks")
-    place = F.struct(F.col("_id").isNull(), "_id", "_text_hash", "start")
+    place = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_text_hash", "start", "end")
+    # A run that overlaps the first one like it, as in a line said over and over, is no copy.
+    first = F.col("first")
+    original = first["_id"].eqNullSafe(F.col("_id")) & (first["_text_hash"] == F.col("_text_hash")) & (F.col("start") < first["end"])
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeated = stored(repeated, "repeated-digests")  # lets the join split very common passages
-    copies = chunks.join(repeated, "digest").withColumn("original", place == F.col("first")).drop("first")
+    copies = chunks.join(repeated, "digest").withColumn("original", original).drop("first")
     copies = stored(copies, "repeated-chunks")
 
     def with_chunks(found: DataFrame) -> DataFrame:
@@ -105,13 +106,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     if not unequal.isEmpty():  # different chunks with one digest: go by their texts
         unsure = texts.join(unequal, "digest", "left_semi")
         exact = unsure.groupBy("digest", "chunk").agg(F.min(place).alias("first"))
-        unsure = unsure.join(exact, ["digest", "chunk"]).withColumn("original", place == F.col("first"))
+        unsure = unsure.join(exact, ["digest", "chunk"]).withColumn("original", original)
         copies = copies.join(unequal, "digest", "left_anti").unionByName(unsure.select(copies.columns))
 
     marked = with_chunks(copies.where("NOT original"))
     removed = F.coalesce("_chunks", F.array().cast(marked.schema["_chunks"].dataType))
     text = F.when(F.size("_chunks") > 0, F.concat_ws("\n", _without(lines, F.col("_chunks")))).otherwise(F.col("text"))
-    n_removed = F.aggregate(removed, F.lit(0), lambda n, c: n + c["end"] - c["start"])
+    fresh = lambda c, k: c["end"] - F.greatest(c["start"], F.coalesce(F.get(removed, k - 1)["end"], F.lit(0)))
+    n_removed = F.aggregate(F.transform(removed, fresh), F.lit(0), lambda n, m: n + m)
     columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
     result = marked.select(*columns, n_removed.alias("removed_lines"))
     if "n_chars" in docs.columns:

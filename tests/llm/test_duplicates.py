@@ -96,6 +96,29 @@ def test_repeated_passages_are_cut_once(documents, odd_rows):
     got = {r.doc_id: r for r in remove_repeated_passages(documents(rows)).collect()}
     texts = dict(rows)
     assert got[21].text == "Other." and got[21].removed_lines == 1
-    assert got[23].removed_lines >= 25 and got[23].text.startswith("Own start.") and got[23].text.endswith("Own end.")
+    assert got[23].removed_lines == 40 and got[23].text == "Own start.\nOwn end."
     assert all(got[i].text == texts[i] for i in (1, 2, 3, 4, 5, 7, 20, 22, 24, None))
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_passages_of_few_short_lines_are_cut_in_any_surroundings(documents):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows, expected = [], {}
+    for k in range(2, 7):
+        for t in range(8):
+            sizes = [*[-(-48 // (k - 1))] * (k - 1), 3]  # 51 words or a few more, the last line short
+            passage = [line(f"p{k}t{t}l{j}w", n) for j, n in enumerate(sizes)]
+            for copy in range(2):
+                i = 1000 * copy + 10 * k + t
+                before, after = ([line(f"{side}{i}n{j}w", 4 + j) for j in range(1 + (t + copy) % 3)] for side in "ab")
+                rows.append((i, "\n".join([*before, *passage, *after])))
+                expected[i] = "\n".join([*before, *(passage if not copy else []), *after])
+    got = {r.doc_id: r.text for r in remove_repeated_passages(documents(rows)).collect()}
+    assert got == expected
+
+
+def test_lines_that_repeat_apart_stay(documents):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, f"{a}\nx\n{b}"), (2, f"{b}\n{a}"), (3, f"{a}\n{b}"), (4, f"{c}\n{c}\n{c}"), (5, f"{c}\n\n{c}"), (6, f"y\n{c}\n{c}\nz")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(documents(rows)).collect()}
+    assert got == dict(rows) | {6: "y\nz"}
