@@ -13,6 +13,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.tokens import default_tokenizer, with_token_counts
 from ratewise.sources.tables import read_table
 
 # Default targets: each value's present share to this power, scaled to 1, for
@@ -26,11 +27,6 @@ ROUNDS = 1000
 TOLERANCE = 1e-9
 
 
-def token_estimate(text: Column) -> Column:
-    """About the number of tokens of a text: four UTF-8 bytes each, one at least."""
-    return F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / 4)).cast("long")
-
-
 def text_topic(text: Column) -> Column:
     """A coarse topic by form: records, lists, dialogue or questions, or prose.
 
@@ -80,14 +76,16 @@ def tempered_shares(tokens: dict[tuple, float], temperatures: tuple = TEMPERATUR
     return targets
 
 
-def mix_to_targets(docs: DataFrame, targets: list[dict] | None = None, kept_share: float = KEPT_SHARE, seed: int = SEED) -> DataFrame:
+def mix_to_targets(docs: DataFrame, targets: list[dict] | None = None, kept_share: float = KEPT_SHARE, seed: int = SEED, tokenizer: str | None = None) -> DataFrame:
     """Sample ``docs`` so that its tokens meet target shares.
 
     ``targets`` has a dictionary of shares for each of source, language and topic
     (default: ``tempered_shares``). ``docs`` needs ``doc_id``, ``text``,
     ``source`` and ``lang``, and may have ``topic`` (default: ``text_topic``).
     ``kept_share`` is the share of all tokens wanted in the sample. No document is
-    taken twice, so a rare value whose target asks for more is kept whole.
+    taken twice, so a rare value whose target asks for more is kept whole. Tokens
+    are counted with the vocabulary file ``tokenizer`` (default:
+    ``default_tokenizer``), with an end id for each document.
 
     Whether a row stays depends on its ``doc_id`` and ``seed`` alone, so repeated
     runs agree and copies of a row share its fate. Null sources, languages and
@@ -97,7 +95,8 @@ def mix_to_targets(docs: DataFrame, targets: list[dict] | None = None, kept_shar
     topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"))
     cell = [F.col("source").alias("_source"), F.col("lang").alias("_lang"), topic.alias("_topic")]
     # One row for each source, language and topic that occur together.
-    sizes = docs.select(*cell, token_estimate(F.col("text")).alias("n")).groupBy("_source", "_lang", "_topic").agg(F.sum("n").alias("n"))
+    counted = with_token_counts(docs.select(*cell, "text"), tokenizer or default_tokenizer())
+    sizes = counted.groupBy("_source", "_lang", "_topic").agg(F.sum("n_tokens").alias("n"))
     counts = {tuple(row)[:3]: float(row.n) for row in sizes.collect()}
     kept = rake(counts, targets or tempered_shares(counts), kept_share * sum(counts.values()))
     rows = [(*c, share) for c, share in kept.items()]

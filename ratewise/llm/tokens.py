@@ -64,7 +64,8 @@ class WordTokenizer:
             data, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), 4 * len(ids)]
             self.words.update(zip(part, map(data.__getitem__, map(slice, (cuts * 4).tolist(), ends))))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _known_words(self, texts: list[str | None]) -> list[list[str]]:
+        """The words of each text; all but the first are in ``words`` afterwards."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         split = []
@@ -75,9 +76,17 @@ class WordTokenizer:
         for words in split:
             need.update(words[1:])
         self._learn(list(need.difference(self.words)))
-        known = self.words.__getitem__
+        return split
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split, known = self._known_words(texts), self.words.__getitem__
         return [self._ids(words[0]).tobytes() + b"".join(map(known, words[1:])) for words in split]
 
+    def count(self, texts: list[str | None]) -> list[int]:
+        """The number of ids of each text."""
+        split, known = self._known_words(texts), self.words.__getitem__
+        return [len(self._ids(words[0])) + sum(map(len, map(known, words[1:]))) // 4 for words in split]
+
 
 @functools.cache
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -102,3 +111,21 @@ def with_ids(docs: DataFrame, tokenizer: str, end_id: int, dtype: str = "<u4") -
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``n_tokens`` in place of ``text``: the number of ids of the
+    whole text (null counts as empty) and the end id after it.
+    """
+    share_code(docs.sparkSession)
+    others = [c for c in docs.columns if c != "text"]
+
+    def count(batches):
+        encoder = word_tokenizer(tokenizer)
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                n = [n + 1 for n in encoder.count(part["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in others), pa.array(n, pa.int64())], [*others, "n_tokens"])
+
+    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others)
+    return docs.mapInArrow(count, f"{schema}, n_tokens long")
