@@ -2,7 +2,7 @@
 
 Factor tables have the layout MLlib uses: ``(id INT, features ARRAY<FLOAT>)``.
 A prediction is the dot product of a user's and an item's features, computed
-as FLOAT and never clipped.
+as FLOAT (as DOUBLE for users whose features are) and never clipped.
 
 Top-N lists are computed block-wise. Users and items are packed into blocks of
 bounded size; each (user block, item block) pair is scored by one vectorised
@@ -26,6 +26,7 @@ from ratewise.session import ship_by_value
 ship_by_value(__name__)
 
 RECS_TYPE = "array<struct<item_index:int,rating:float>>"
+PRECISE_RECS_TYPE = RECS_TYPE.replace("float", "double")
 
 
 def dot(a: F.Column, b: F.Column) -> F.Column:
@@ -57,7 +58,7 @@ def _block_top(u_ids, u_vecs, i_ids, i_vecs, k):
 def _chunk_top(u_vecs, i_vecs, k):
     """Column positions and ratings of the best ``k`` columns per row, for
     item columns already in descending id order."""
-    scores = u_vecs @ i_vecs.T  # float32 matrix product
+    scores = u_vecs @ i_vecs.T
     n_items = scores.shape[1]
     k = min(k, n_items)
     if k < n_items:
@@ -80,19 +81,19 @@ def _chunk_top(u_vecs, i_vecs, k):
 
 
 def _unpack(block: pa.Array):
-    """ids and a float32 matrix from one list<struct<id, features>> value."""
+    """ids and a matrix from one list<struct<id, features>> value."""
     ids = block.field("id").to_numpy(zero_copy_only=False).astype(np.int64)
     feats = block.field("features")
     rank = len(feats[0]) if len(feats) else 0
-    vecs = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(ids), rank)
+    vecs = feats.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), rank)
     return ids, vecs
 
 
-def _score_blocks(k: int):
+def _score_blocks(k: int, rating: pa.DataType):
     schema = pa.schema(
         [
-            ("id", pa.int32()),
-            ("recs", pa.list_(pa.struct([("item_index", pa.int32()), ("rating", pa.float32())]))),
+            ("id", pa.int64()),
+            ("recs", pa.list_(pa.struct([("item_index", pa.int32()), ("rating", rating)]))),
         ]
     )
 
@@ -108,19 +109,19 @@ def _score_blocks(k: int):
                 uid, items, vals = _block_top(u_ids, u_vecs, i_ids, i_vecs, k)
                 kk = items.shape[1]
                 entries = pa.StructArray.from_arrays(
-                    [pa.array(items.reshape(-1).astype(np.int32)), pa.array(vals.reshape(-1).astype(np.float32))],
+                    [pa.array(items.reshape(-1).astype(np.int32)), pa.array(vals.reshape(-1), rating)],
                     names=["item_index", "rating"],
                 )
                 offsets = pa.array(np.arange(0, (len(uid) + 1) * kk, kk, dtype=np.int32))
                 recs = pa.ListArray.from_arrays(offsets, entries)
-                yield pa.RecordBatch.from_arrays([pa.array(uid.astype(np.int32)), recs], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array(uid), recs], schema=schema)
 
-    return run, schema
+    return run
 
 
 def _blocks(factors: DataFrame, size: int, name: str) -> DataFrame:
-    return factors.groupBy(F.floor(F.col("id") / F.lit(size)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct(F.col("id").cast("int").alias("id"), F.col("features"))).alias(name)
+    return factors.groupBy(F.expr(f"id div {size}").alias("block")).agg(
+        F.collect_list(F.struct("id", "features")).alias(name)
     )
 
 
@@ -162,20 +163,23 @@ def recommend(
 ) -> DataFrame:
     """Top-``n`` items for every row of ``user_factors``.
 
-    Returns ``(id INT, recommendations ARRAY<STRUCT<item_index INT, rating FLOAT>>)``,
+    Returns ``(id, recommendations ARRAY<STRUCT<item_index INT, rating FLOAT>>)``, with
+    DOUBLE ratings if the users' features are DOUBLE,
     best first, equal ratings ordered by higher item_index, each list holding
     ``min(n, items)`` distinct items. Users with no factors are simply absent.
     """
     if catalogue is None:
         catalogue = Catalogue(item_factors, item_block_size, broadcast_limit_bytes, single_block=single_block)
+    precise = user_factors.schema["features"].dataType.elementType.typeName() == "double"
+    id_type, recs_type = user_factors.schema["id"].dataType.simpleString(), PRECISE_RECS_TYPE if precise else RECS_TYPE
     if not catalogue.n_items:
-        return user_factors.sparkSession.createDataFrame([], f"id int, recommendations {RECS_TYPE}")
+        return user_factors.sparkSession.createDataFrame([], f"id {id_type}, recommendations {recs_type}")
     user_blocks = _blocks(user_factors, user_block_size, "users").withColumnRenamed("block", "ublock")
     pairs_left = user_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(catalogue.n_blocks - 1))))
     items = F.broadcast(catalogue.blocks) if catalogue.broadcast else catalogue.blocks
     pairs = pairs_left.join(items, "block")
-    run, _ = _score_blocks(n)
-    scored = pairs.select("users", "items").mapInArrow(run, f"id int, recs {RECS_TYPE}")
+    run = _score_blocks(n, pa.float64() if precise else pa.float32())
+    scored = pairs.select("users", "items").mapInArrow(run, f"id long, recs {recs_type}")
     if catalogue.n_blocks > 1:
         # Merge the per-block lists of each user: at most n per item block.
         merged = scored.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
@@ -184,7 +188,7 @@ def recommend(
             "id",
             F.transform(F.slice(ordered, 1, n), lambda e: F.struct((-e["i"]).alias("item_index"), (-e["r"]).alias("rating"))).alias("recs"),
         )
-    return scored.select(F.col("id"), F.col("recs").cast(RECS_TYPE).alias("recommendations"))
+    return scored.select(F.col("id").cast(id_type), F.col("recs").cast(recs_type).alias("recommendations"))
 
 
 def recommendations_json(lists: F.Column) -> F.Column:
