@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import join_one_per_key
 from ratewise.session import stored
 
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = links.union(links.select("b", "a"))
         low = _smallest_neighbour(both).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = join_one_per_key(both, low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = _smallest_neighbour(larger)
-        smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
+        smaller = join_one_per_key(larger, low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
         links = stored(smaller.union(low.select("a", "low")).distinct(), "links")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.config import MIN_RATINGS
 from ratewise.functions.text import is_blank_id, parse_score
+from ratewise.operators.joins import join_one_per_key
 from ratewise.sources.tables import RATING_FIELDS, require_columns
 
 RATING_COLUMNS = ["UserId", "ProductId", "Score", "Time"]
@@ -40,8 +41,8 @@ def keep_order(time: str = "Time", score: str = "Score") -> F.Column:
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (UserId, ProductId): the latest Time, then the highest Score.
 
-    A aggregate with a partial step before the shuffle on the pair, with map-side partial aggregation, so a user
-    with very many rows does not land on one task.
+    Rows are reduced before the shuffle on the pair, so a user with very many rows
+    does not land on one task.
     """
     kept = ratings.groupBy("UserId", "ProductId").agg(F.max(F.struct(keep_order(), "Score", "Time")).alias("k"))
     return kept.select("UserId", "ProductId", F.col("k.Score").alias("Score"), F.col("k.Time").alias("Time"))
@@ -58,11 +59,11 @@ def frequent_keys(ratings: DataFrame, key: str, min_count: int = MIN_RATINGS) ->
 
 
 def filter_sparse_users(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
-    return ratings.join(frequent_keys(ratings, "UserId", min_count), "UserId", "left_semi")
+    return join_one_per_key(ratings, frequent_keys(ratings, "UserId", min_count), "UserId", "left_semi")
 
 
 def filter_sparse_items(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
-    return ratings.join(frequent_keys(ratings, "ProductId", min_count), "ProductId", "left_semi")
+    return join_one_per_key(ratings, frequent_keys(ratings, "ProductId", min_count), "ProductId", "left_semi")
 
 
 def density_filter(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
@@ -70,8 +71,8 @@ def density_filter(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFram
     ``min_count`` of the remaining rows. Each step runs once, in that order, so a
     user can end with fewer rows; see :func:`k_core` for the iterated form.
 
-    Both steps are semi-joins against small key sets built by partial
-    aggregation; adaptive execution splits the hot user's partition.
+    Both steps are semi-joins against key sets built by partial aggregation, in a
+    form that lets adaptive execution split the hot user's rows.
     """
     return filter_sparse_items(filter_sparse_users(ratings, min_count), min_count).select(*RATING_COLUMNS)
 
@@ -93,7 +94,7 @@ def k_core(ratings: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
     while True:  # every round but the last removes rows
         users = frequent_keys(current, "UserId", min_count)
         items = frequent_keys(current, "ProductId", min_count)
-        nxt = current.join(users, "UserId", "left_semi").join(items, "ProductId", "left_semi").select(*RATING_COLUMNS)
+        nxt = join_one_per_key(join_one_per_key(current, users, "UserId", "left_semi"), items, "ProductId", "left_semi").select(*RATING_COLUMNS)
         nxt = nxt.checkpoint(eager=True)
         new_size = nxt.count()
         current = nxt

@@ -38,8 +38,9 @@ def dot(a: F.Column, b: F.Column) -> F.Column:
 _MAX_SCORES_PER_CHUNK = 8 * 1024 * 1024
 
 
-def _block_top(u_ids, u_vecs, i_ids, i_vecs, k):
-    """Best ``k`` items per user of one block pair, ties to the higher item id.
+def _block_top(u_ids, u_vecs, i_ids, i_vecs, k, articles=None):
+    """Best ``k`` items per user of one block pair, ties to the higher item id,
+    and only the best item of each of ``articles``, if given.
 
     Users are scored in chunks so the score matrix stays within
     ``_MAX_SCORES_PER_CHUNK`` values. Returns (user ids, item ids[n_users, k'],
@@ -48,17 +49,27 @@ def _block_top(u_ids, u_vecs, i_ids, i_vecs, k):
     order = np.argsort(-i_ids, kind="stable")  # columns in descending item id
     i_ids = i_ids[order]
     i_vecs = i_vecs[order]
+    variants = []
+    if articles is not None:
+        numbers, sizes = np.unique(articles, return_counts=True)
+        k = min(k, len(numbers))
+        variants = [np.flatnonzero(articles[order] == a) for a in numbers[sizes > 1]]
     step = max(1, _MAX_SCORES_PER_CHUNK // max(1, len(i_ids)))
-    parts = [_chunk_top(u_vecs[start:start + step], i_vecs, k) for start in range(0, len(u_ids), step)]
+    parts = [_chunk_top(u_vecs[start:start + step], i_vecs, k, variants) for start in range(0, len(u_ids), step)]
     cand = np.concatenate([c for c, _ in parts])
     vals = np.concatenate([v for _, v in parts])
     return u_ids, i_ids[cand], vals
 
 
-def _chunk_top(u_vecs, i_vecs, k):
+def _chunk_top(u_vecs, i_vecs, k, variants=()):
     """Column positions and ratings of the best ``k`` columns per row, for
-    item columns already in descending id order."""
+    item columns already in descending id order. Of each group of columns in
+    ``variants`` only the best takes part."""
     scores = u_vecs @ i_vecs.T
+    for columns in variants:
+        own = scores[:, columns]
+        best = own.argmax(axis=1)[:, None]
+        scores[:, columns] = np.where(np.arange(len(columns)) == best, own, -np.inf)
     n_items = scores.shape[1]
     k = min(k, n_items)
     if k < n_items:
@@ -81,12 +92,13 @@ def _chunk_top(u_vecs, i_vecs, k):
 
 
 def _unpack(block: pa.Array):
-    """ids and a matrix from one list<struct<id, features>> value."""
+    """ids, a matrix and articles (or None) from one list<struct<id, features[, article]>> value."""
     ids = block.field("id").to_numpy(zero_copy_only=False).astype(np.int64)
     feats = block.field("features")
     rank = len(feats[0]) if len(feats) else 0
     vecs = feats.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), rank)
-    return ids, vecs
+    articles = block.field("article").to_numpy(zero_copy_only=False) if block.type.get_field_index("article") >= 0 else None
+    return ids, vecs, articles
 
 
 def _score_blocks(k: int, rating: pa.DataType):
@@ -102,11 +114,11 @@ def _score_blocks(k: int, rating: pa.DataType):
             users_col = batch.column("users")
             items_col = batch.column("items")
             for row in range(batch.num_rows):
-                u_ids, u_vecs = _unpack(users_col[row].values)
-                i_ids, i_vecs = _unpack(items_col[row].values)
+                u_ids, u_vecs, _ = _unpack(users_col[row].values)
+                i_ids, i_vecs, articles = _unpack(items_col[row].values)
                 if len(u_ids) == 0 or len(i_ids) == 0:
                     continue
-                uid, items, vals = _block_top(u_ids, u_vecs, i_ids, i_vecs, k)
+                uid, items, vals = _block_top(u_ids, u_vecs, i_ids, i_vecs, k, articles)
                 kk = items.shape[1]
                 entries = pa.StructArray.from_arrays(
                     [pa.array(items.reshape(-1).astype(np.int32)), pa.array(vals.reshape(-1), rating)],
@@ -121,7 +133,7 @@ def _score_blocks(k: int, rating: pa.DataType):
 
 def _blocks(factors: DataFrame, size: int, name: str) -> DataFrame:
     return factors.groupBy(F.expr(f"id div {size}").alias("block")).agg(
-        F.collect_list(F.struct("id", "features")).alias(name)
+        F.collect_list(F.struct("id", "features", *(c for c in factors.columns if c == "article"))).alias(name)
     )
 
 
@@ -144,6 +156,7 @@ class Catalogue:
             item_block_size = int(stats["max_id"] or 0) + 1
         self.n_blocks = (int(stats["max_id"]) // item_block_size + 1) if self.n_items else 0
         self.blocks = _blocks(item_factors, item_block_size, "items")
+        self.articles = item_factors.select(F.col("id").alias("item_index"), "article") if "article" in item_factors.columns else None
         if persist:
             self.blocks = self.blocks.persist()
 
@@ -167,6 +180,7 @@ def recommend(
     DOUBLE ratings if the users' features are DOUBLE,
     best first, equal ratings ordered by higher item_index, each list holding
     ``min(n, items)`` distinct items. Users with no factors are simply absent.
+    If the items have a column ``article``, a list holds only the best item of each.
     """
     if catalogue is None:
         catalogue = Catalogue(item_factors, item_block_size, broadcast_limit_bytes, single_block=single_block)
@@ -182,6 +196,10 @@ def recommend(
     scored = pairs.select("users", "items").mapInArrow(run, f"id long, recs {recs_type}")
     if catalogue.n_blocks > 1:
         # Merge the per-block lists of each user: at most n per item block.
+        if catalogue.articles is not None:
+            entries = scored.select("id", F.inline("recs")).join(catalogue.articles, "item_index")
+            best = entries.groupBy("id", "article").agg(F.max(F.struct("rating", "item_index")).alias("e"))
+            scored = best.select("id", F.array(F.struct("e.item_index", "e.rating")).alias("recs"))
         merged = scored.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
         ordered = F.sort_array(F.transform("recs", lambda e: F.struct((-e["rating"]).alias("r"), (-e["item_index"]).alias("i"))))
         scored = merged.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import json as js
 from ratewise.functions.text import format_score_text, strip_unicode_space
+from ratewise.operators.joins import join_one_per_key
 from ratewise.operators.latest import LOG_ORDER, latest_log_rows
 from ratewise.plans.messages import DECODE_CTE_SQL
 from ratewise.session import run_folder
@@ -212,7 +213,7 @@ def answer_lookups(requests: DataFrame, log: DataFrame) -> DataFrame:
     stored entries as (item_index, rating, ProductId, Score) in stored order."""
     latest = latest_log_rows(log).select(F.col("UserId").alias("user_id"), F.col("recommendations").alias("t"), F.lit(True).alias("found"))
     req = requests.select("request_id", strip_unicode_space(F.col("requested_user")).alias("user_id"))
-    joined = req.join(latest, "user_id", "left")
+    joined = join_one_per_key(req, latest, "user_id", "left")
     v = js.payload_variant(F.col("t"))
     entries = js.variant_entries(v)
     status = (

@@ -11,7 +11,7 @@ from ratewise.operators import dictionary as dic
 from ratewise.operators import ratings as ops
 from ratewise.operators import split as spl
 from ratewise.plans.common import with_scalar
-from ratewise.session import run_folder
+from ratewise.session import run_folder, stored
 from ratewise.sources.tables import read_table
 
 # Clean ratings in SQL: the score text read as a decimal number (ASCII white
@@ -190,7 +190,7 @@ def density_filter_report(spark: SparkSession, root: str, min_count: int = MIN_R
     Rows are first counted by user and by product, and the stages follow from
     those counts, so no row is copied for a distinct count.
     """
-    clean = clean_ratings(spark, root)
+    clean = stored(clean_ratings(spark, root), "clean-ratings")
     total = lambda n, keep: F.coalesce(F.sum(F.when(keep, F.col(n))), F.lit(0)).cast("bigint")
     present, enough = F.lit(True), F.col("n") >= min_count
     by_user = clean.groupBy("UserId").agg(F.count(F.lit(1)).alias("n")).agg(

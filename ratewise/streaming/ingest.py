@@ -3,6 +3,8 @@ deduplication of re-sent messages, and hourly activity per event-time hour."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ratewise.config import ALLOWED_LATENESS_SECONDS
 from ratewise.functions.text import in_timestamp_range
 from ratewise.operators import events as ev
 from ratewise.session import state_partitions
-from ratewise.sources.sinks import overwrite_partitions, path_exists
+from ratewise.sources.sinks import overwrite_partitions, path_exists, remove_partitions
 
 EVENT_SCHEMA = (
     "msg_id bigint, topic_partition int, topic_offset bigint, ts timestamp, UserId string, ProductId string, Score float, Time bigint"
@@ -113,26 +115,40 @@ def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str
     """Keep a table of hourly totals current while messages arrive.
 
     Each micro-batch adds its ``partial`` aggregates to ``partials_path``,
-    partitioned by batch and day, and computes the ``total`` of the days it
+    partitioned by day and batch, and computes the ``total`` of the days it
     touched from all partials of these days. Only the lateness limit decides
     which events count, so event times far in the future keep no other event
-    out, and a day whose hours have all closed is never read again. A replayed
-    batch rewrites its own partials and the same totals.
+    out. A replayed batch rewrites its own partials and the same totals.
+
+    Every message moves time on, whether it counts or not. Once a day can take no
+    more events, its partials are removed, as far as this run of the stream wrote
+    them. That happens a day later still, for topic partitions that lag behind,
+    and never in the batch that closed the day, which may have to be run again.
+    ``then(spark, batch_id, latest arrival)`` runs at the end of each batch.
     """
+    latest: dt.datetime | None = None
+    written: set[str] = set()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal latest
         spark = batch.sparkSession
+        if latest is not None:
+            last_done = (latest.timestamp() - lateness_seconds) // 86400 - 2
+            remove_partitions(spark, partials_path, lambda day, of: int(day) <= last_done and of in written, ["bucket", "batch_id"])
+        arrived = batch.agg(F.max("ts")).first()[0]
+        latest = max(filter(None, (latest, arrived)), default=None)
+        written.add(str(batch_id))
         rows = partial(counted_events(batch, lateness_seconds)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rows = rows.withColumn("bucket", _day_of_hour()).persist()
         try:
-            if rows.isEmpty():
-                return
-            overwrite_partitions(rows, partials_path, ["batch_id", "bucket"])
-            stored = spark.read.parquet(partials_path).join(F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi")
-            totals = total(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _day_of_hour())
-            overwrite_partitions(totals, output_path, ["bucket"])
-            if then:
-                then(spark, batch_id)
+            if not rows.isEmpty():
+                overwrite_partitions(rows, partials_path, ["bucket", "batch_id"])
+                touched = F.broadcast(rows.select("bucket").distinct())
+                stored = spark.read.parquet(partials_path).join(touched, "bucket", "left_semi")
+                totals = total(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _day_of_hour())
+                overwrite_partitions(totals, output_path, ["bucket"])
+            if then and latest is not None:
+                then(spark, batch_id, latest)
         finally:
             rows.unpersist()
 
@@ -150,26 +166,25 @@ def start_hourly_activity(messages: DataFrame, output_path: str, checkpoint: str
     holds the set of an hour's users.
 
     With ``closed_path``, every hour is also appended there exactly once, as
-    soon as it can no longer change: when an arrival later than the hour's end
-    plus the lateness limit has been seen (arrivals come in ts order).
+    soon as it can no longer change: when any message, counted or not, has arrived
+    later than the hour's end plus the lateness limit (arrivals come in ts order).
     """
 
     def partial(events: DataFrame) -> DataFrame:
         return events.groupBy("window_start", "window_key", "UserId").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("double")).alias("score_sum"), F.max("ts").alias("last_arrival")
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("double")).alias("score_sum")
         )
 
     def total(partials: DataFrame) -> DataFrame:
         users = partials.groupBy("window_start", "window_key", "UserId").agg(
-            F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"), F.max("last_arrival").alias("last_arrival")
+            F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")
         )
         return users.groupBy("window_start", "window_key").agg(
-            F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("n_users"), (F.sum("score_sum") / F.sum("n")).alias("mean_score"),
-            F.max("last_arrival").alias("last_arrival"),
+            F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("n_users"), (F.sum("score_sum") / F.sum("n")).alias("mean_score")
         )
 
-    def close(spark, batch_id: int) -> None:
-        emit_closed_hours(spark, output_path, closed_path, batch_id, lateness_seconds)
+    def close(spark, batch_id: int, latest: dt.datetime) -> None:
+        emit_closed_hours(spark, output_path, closed_path, batch_id, latest, lateness_seconds)
 
     return _start_hourly_stream(messages, partial, total, users_path or f"{output_path.rstrip('/')}_by_user", output_path,
                                 checkpoint, trigger, lateness_seconds, close if closed_path else None)
@@ -193,20 +208,22 @@ def start_hourly_users_approx(messages: DataFrame, output_path: str, checkpoint:
     return _start_hourly_stream(messages, partial, total, f"{output_path.rstrip('/')}_sketches", output_path, checkpoint, trigger, lateness_seconds)
 
 
-def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, lateness_seconds: int) -> None:
-    """Append to ``closed_path`` the hours that became final by this batch.
+def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, latest: dt.datetime, lateness_seconds: int) -> None:
+    """Append to ``closed_path`` the hours that became final by this batch, in
+    which the ``latest`` message arrived.
 
     The hourly table has one row per hour, so reading it whole is cheap. Hours
     already emitted by earlier batches are skipped; this batch's own partition
     is rewritten, so a replay emits the same hours again in place.
     """
+    if not path_exists(spark, hours_path):
+        return
     hours = spark.read.parquet(hours_path).drop("bucket")
-    progress = hours.agg(F.max(F.unix_micros("last_arrival")).alias("_progress"))
-    deadline_micros = (F.col("window_key") + F.lit(3600 + lateness_seconds)) * F.lit(1_000_000)
-    final = hours.crossJoin(F.broadcast(progress)).filter(deadline_micros < F.col("_progress")).drop("_progress")
-    if path_exists(spark, f"{closed_path}/_SUCCESS"):
-        earlier = spark.read.parquet(closed_path).filter(F.col("batch_id") < batch_id).select("window_key")
-        final = final.join(earlier, "window_key", "left_anti")
+    deadline = F.timestamp_seconds(F.col("window_key") + F.lit(3600 + lateness_seconds))
+    final = hours.filter(deadline < F.lit(latest))
+    if path_exists(spark, closed_path):
+        earlier = spark.read.schema("window_key bigint, batch_id bigint").parquet(closed_path).filter(F.col("batch_id") < batch_id)
+        final = final.join(earlier.select("window_key"), "window_key", "left_anti")
     final = final.drop("batch_id").withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
         if not final.isEmpty():

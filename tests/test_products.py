@@ -2,9 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 
 import compare
+from ratewise.operators.scoring import recommend
 from ratewise.plans import products
 
 
@@ -32,3 +34,27 @@ def test_variants_are_linked_through_others(spark):
     found = sorted(map(tuple, products.product_variants(reviews).select("ProductId", "group_id", "group_size").collect()))
     assert found == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3)]
     assert products.product_variants(reviews.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("block", [3, 7, 100])
+def test_lists_hold_one_variant_of_an_article(spark, block):
+    draw = np.random.default_rng(block)
+    items = [(i, draw.integers(-3, 4, 2).astype(float).tolist(), int(draw.integers(0, 9))) for i in range(40)]
+    users = [(i, draw.integers(-3, 4, 2).astype(float).tolist()) for i in range(20)]
+    catalogue = spark.createDataFrame(items, "id int, features array<float>, article int")
+    people = spark.createDataFrame(users, "id int, features array<float>")
+    got = {r.id: [(e["rating"], e["item_index"]) for e in r.recommendations] for r in recommend(people, catalogue, item_block_size=block, single_block=False).collect()}
+    for i, x in users:
+        best = {}
+        for item, y, article in items:
+            best[article] = max(best.get(article, (-np.inf, 0)), (float(np.dot(x, y)), item))
+        assert got[i] == sorted(best.values(), reverse=True)[:5]
+
+
+def test_products_of_very_busy_users_count_in_full(spark):
+    # Two users rated everything, the others two products each.
+    rows = [(u, f"P{i:03d}") for u in ("a", "b") for i in range(150)] + [(f"u{i}", f"P{k:03d}") for i in range(40) for k in (i, i + 40)]
+    ratings = spark.createDataFrame(rows, "UserId string, ProductId string")
+    got = {(r.ProductId, r.rank): (r.other_product, r.n_common, r.closeness) for r in products.rated_together(ratings).collect()}
+    assert len(got) == 150 * 5
+    assert got["P003", 1] == ("P043", 3, 1.0) and got["P003", 2] == ("P080", 2, 2 / 3) and got["P149", 1] == ("P080", 2, 1.0)
