@@ -20,7 +20,8 @@ PASSAGE_WORDS = 50
 
 
 def _n_words(line: Column) -> Column:
-    line = F.trim(F.translate(line, "\t\r", "  "))
+    line = F.trim(F.translate(line, "\t\r\x0b\x0c", "    "))
+    line = F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, "  +", " ")).otherwise(line)
     return F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
 
 
@@ -75,10 +76,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with later copies of repeated passages cut from ``text``.
 
     All columns of ``docs`` stay, ``n_chars`` (where there is one) follows the
-    new text, and ``removed_lines`` is added. Every row stays, even if all of its
+    new text, and ``removed_lines`` is added, in place of any column of that name. Every row stays, even if all of its
     text was a copy: its text is then empty. Null texts stay null, and rows that
     repeat both ``doc_id`` and text count as one document.
     """
+    docs = docs.drop("removed_lines")
     key = (F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash"))
     lines = F.split("text", "\n")
     chunks = docs.where("text IS NOT NULL").select(*key, F.explode(shortest_passages(lines)).alias("c"))

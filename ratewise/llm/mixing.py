@@ -90,8 +90,10 @@ def mix_to_targets(docs: DataFrame, targets: list[dict] | None = None, kept_shar
     Whether a row stays depends on its ``doc_id`` and ``seed`` alone, so repeated
     runs agree and copies of a row share its fate. Null sources, languages and
     topics are values of their own, null texts count as one token, and an empty
-    table stays empty. Returns all columns of ``docs`` and ``sample_probability``.
+    table stays empty. Returns all columns of ``docs`` and ``sample_probability``, in
+    place of any column of that name.
     """
+    docs = docs.drop("sample_probability")
     topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"))
     cell = [F.col("source").alias("_source"), F.col("lang").alias("_lang"), topic.alias("_topic")]
     # One row for each source, language and topic that occur together.

@@ -131,7 +131,7 @@ def label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
         if step % 20 == 19:
             shared = np.zeros((votes.shape[1],) * 2)
             for k in (0, 1):
-                rest = votes - mass[:, k] @ votes / mass[:, k].sum()
+                rest = votes - mass[:, k] @ votes / (mass[:, k].sum() or 1)
                 spread = (rest * mass[:, [k]]).T @ rest
                 scale = np.sqrt(np.diag(spread) + 1)  # a voter that hardly varies repeats nobody
                 shared += base[k] * np.clip(spread / np.outer(scale, scale), 0, 1)
@@ -203,8 +203,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``. Rows with a null
-    ``doc_id`` cannot be matched to their score and stay."""
+    """The rows of ``docs`` that score below ``threshold``. Rows that share a
+    ``doc_id`` are parts of one document: all go if one of them is toxic. Rows with
+    a null ``doc_id`` cannot be matched to their score and stay."""
     toxic = score_toxicity(docs, labels).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic_id"))
     return docs.join(toxic, docs["doc_id"] == toxic["_toxic_id"], "left_anti")
 

@@ -122,3 +122,11 @@ def test_lines_that_repeat_apart_stay(documents):
     rows = [(1, f"{a}\nx\n{b}"), (2, f"{b}\n{a}"), (3, f"{a}\n{b}"), (4, f"{c}\n{c}\n{c}"), (5, f"{c}\n\n{c}"), (6, f"y\n{c}\n{c}\nz")]
     got = {r.doc_id: r.text for r in remove_repeated_passages(documents(rows)).collect()}
     assert got == dict(rows) | {6: "y\nz"}
+
+
+def test_spaces_do_not_make_words(documents):
+    rows = [(i, f"own text {i}\nTotal{' ' * 60}12\nmore of {i}") for i in range(3)]
+    once = remove_repeated_passages(documents(rows))
+    assert [r.text for r in once.orderBy("doc_id").collect()] == [text for _, text in rows]
+    # Its own result is valid input.
+    assert remove_repeated_passages(once).columns == once.columns
