@@ -18,7 +18,7 @@ class RecurringWords:
     def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]], limit: int, fixed: dict[str, bytes] | None = None):
         self.encode_all, self.limit, self.fixed = encode_all, limit, fixed or {}
         self.words = dict(self.fixed)
-        self.met = bytearray(1 << 21)
+        self.met = bytearray(1 << 23)
         self.passing: list[str] = []
 
     def __call__(self, words: Iterable[str]) -> dict[str, bytes]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.common import share_code
-from ratewise.llm.tokens import default_tokenizer, with_ids
+from ratewise.llm.tokens import default_tokenizer, id_encoder
 from ratewise.session import stored
 from ratewise.sources.tables import read_table
 
@@ -166,9 +166,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
     holds the end id.
     """
 
+    share_code(docs.sparkSession)
+    encode = id_encoder(tokenizer, end_id)
+
+    # Both steps run in one Python process: each process that has encoded keeps a vocabulary.
     def cut(batches):
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in encode(batches):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 n = len(ids) // 4
@@ -182,7 +186,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id
 
     names = ["doc_id", "piece", "start", "length", "ids", "part", "nth"]
     schema = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
-    return stored(with_ids(docs, tokenizer, end_id).mapInArrow(cut, schema), "pieces")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema), "pieces")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

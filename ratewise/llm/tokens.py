@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.common import share_code
+from ratewise.llm.memory import RecurringWords
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-# Most distinct words whose ids a worker process remembers. It bounds memory
-# only: a word that is not remembered is encoded again.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a worker process remembers.
+REMEMBERED_WORDS = 250_000
 
 # A space between two words always starts a new piece of the tokenizer's split
 # pattern, so the ids of a text are the ids of its words, each with the space
@@ -30,7 +31,7 @@ def default_tokenizer() -> str:
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes texts word by word and remembers the ids of words that come back.
 
     ``encode(texts)`` returns the ids of each text as little-endian unsigned
     32-bit integers, equal to ``Tokenizer.encode(text,
@@ -45,46 +46,42 @@ class WordTokenizer:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         spaced = [(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)]
         self.starts_word = np.array(spaced)
-        self.words: dict[str, bytes] = {}
+        self.words = RecurringWords(self._encode_words, REMEMBERED_WORDS)
 
     def _ids(self, text: str) -> np.ndarray:
         # The fast variant leaves out character offsets, which are not needed.
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, dtype="<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many in one text, and cut the ids at the spaces."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words in one text, and cut the ids at the spaces."""
+        found = []
         for i in range(0, len(words), 2000):
             part = words[i : i + 2000]
             ids = self._ids(" " + " ".join(part))
             cuts = np.flatnonzero(self.starts_word[ids])
             if len(cuts) != len(part):  # an added token swallowed a space
-                self.words.update((w, self._ids(" " + w).tobytes()) for w in part)
+                found += [self._ids(" " + w).tobytes() for w in part]
                 continue
             data, ends = ids.tobytes(), [*(cuts[1:] * 4).tolist(), 4 * len(ids)]
-            self.words.update(zip(part, map(data.__getitem__, map(slice, (cuts * 4).tolist(), ends))))
+            found += map(data.__getitem__, map(slice, (cuts * 4).tolist(), ends))
+        return found
 
-    def _known_words(self, texts: list[str | None]) -> list[list[str]]:
-        """The words of each text; all but the first are in ``words`` afterwards."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+    def _split(self, texts: list[str | None]) -> tuple[list[list[str]], Callable[[str], bytes]]:
+        """The words of each text, and the ids of all but the first of each."""
         split = []
         for text in texts:
             text = text or ""
             split.append(text.split(" ") if "  " not in text and text[-1:] != " " else _WORD_START.split(text))
-        need = set()
-        for words in split:
-            need.update(words[1:])
-        self._learn(list(need.difference(self.words)))
-        return split
+        return split, self.words(word for words in split for word in words[1:]).__getitem__
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split, known = self._known_words(texts), self.words.__getitem__
+        split, known = self._split(texts)
         return [self._ids(words[0]).tobytes() + b"".join(map(known, words[1:])) for words in split]
 
     def count(self, texts: list[str | None]) -> list[int]:
         """The number of ids of each text."""
-        split, known = self._known_words(texts), self.words.__getitem__
+        split, known = self._split(texts)
         return [len(self._ids(words[0])) + sum(map(len, map(known, words[1:]))) // 4 for words in split]
 
 
@@ -94,11 +91,10 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def with_ids(docs: DataFrame, tokenizer: str, end_id: int, dtype: str = "<u4") -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs``: the ids of its whole text
-    (null counts as empty) followed by ``end_id``, as packed integers of ``dtype``.
+def id_encoder(tokenizer: str, end_id: int, dtype: str = "<u4"):
+    """Task function from batches of ids and texts to ``doc_id`` and ``ids``: those of
+    the whole text (null counts as empty), then ``end_id``, as packed integers of ``dtype``.
     """
-    share_code(docs.sparkSession)
 
     def encode(batches):
         encoder = word_tokenizer(tokenizer)
@@ -110,7 +106,13 @@ def with_ids(docs: DataFrame, tokenizer: str, end_id: int, dtype: str = "<u4") -
                     ids = (np.frombuffer(x, "<u4").astype(dtype).tobytes() for x in ids)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return encode
+
+
+def with_ids(docs: DataFrame, tokenizer: str, end_id: int, dtype: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``docs``, as by ``id_encoder``."""
+    share_code(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(id_encoder(tokenizer, end_id, dtype), "doc_id long, ids binary")
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
