@@ -1,14 +1,14 @@
 """Streaming ingest of rating messages: typed events with a quarantine,
-deduplication of re-sent messages, and hourly activity per event-time hour."""
+deduplication of re-sent messages, activity per event-time hour and trending products."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.config import ALLOWED_LATENESS_SECONDS
+from ratewise.config import ALLOWED_LATENESS_SECONDS, TOP_N
 from ratewise.functions.text import in_timestamp_range
 from ratewise.operators import events as ev
 from ratewise.session import state_partitions
@@ -110,9 +110,16 @@ def _day_of_hour() -> F.Column:
     return F.floor(F.col("window_key") / F.lit(86400)).cast("int")
 
 
+def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """The days from ``first`` to ``last`` days after a day in ``rows``: a few bytes
+    for each day, and calendar days are few, so they can be broadcast."""
+    days = F.sequence(F.col("bucket") + F.lit(first), F.col("bucket") + F.lit(last))
+    return F.broadcast(rows.select("bucket").distinct().select(F.explode(days).alias("bucket")).distinct())
+
+
 def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str, output_path: str, checkpoint: str,
-                         trigger: dict | None, lateness_seconds: int, then=None):
-    """Keep a table of hourly totals current while messages arrive.
+                         trigger: dict | None, lateness_seconds: int, then=None, days_back: int = 0):
+    """Keep a table of hourly or daily totals current while messages arrive.
 
     Each micro-batch adds its ``partial`` aggregates to ``partials_path``,
     partitioned by day and batch, and computes the ``total`` of the days it
@@ -125,6 +132,8 @@ def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str
     them. That happens a day later still, for topic partitions that lag behind,
     and never in the batch that closed the day, which may have to be run again.
     ``then(spark, batch_id, latest arrival)`` runs at the end of each batch.
+
+    The totals of a day can also depend on partials of ``days_back`` days before it.
     """
     latest: dt.datetime | None = None
     written: set[str] = set()
@@ -134,7 +143,7 @@ def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str
         spark = batch.sparkSession
         if latest is not None:
             last_done = (latest.timestamp() - lateness_seconds) // 86400 - 2
-            remove_partitions(spark, partials_path, lambda day, of: int(day) <= last_done and of in written, ["bucket", "batch_id"])
+            remove_partitions(spark, partials_path, lambda day, of: int(day) <= last_done - days_back and of in written, ["bucket", "batch_id"])
         arrived = batch.agg(F.max("ts")).first()[0]
         latest = max(filter(None, (latest, arrived)), default=None)
         written.add(str(batch_id))
@@ -143,9 +152,11 @@ def _start_hourly_stream(messages: DataFrame, partial, total, partials_path: str
         try:
             if not rows.isEmpty():
                 overwrite_partitions(rows, partials_path, ["bucket", "batch_id"])
-                touched = F.broadcast(rows.select("bucket").distinct())
-                stored = spark.read.parquet(partials_path).join(touched, "bucket", "left_semi")
+                touched = _days_around(rows, 0, days_back)
+                stored = spark.read.parquet(partials_path).join(_days_around(rows, -days_back, days_back), "bucket", "left_semi")
                 totals = total(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", _day_of_hour())
+                if days_back:
+                    totals = totals.join(touched, "bucket", "left_semi")
                 overwrite_partitions(totals, output_path, ["bucket"])
             if then and latest is not None:
                 then(spark, batch_id, latest)
@@ -208,6 +219,35 @@ def start_hourly_users_approx(messages: DataFrame, output_path: str, checkpoint:
     return _start_hourly_stream(messages, partial, total, f"{output_path.rstrip('/')}_sketches", output_path, checkpoint, trigger, lateness_seconds)
 
 
+def start_trending(messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None,
+                   lateness_seconds: int = ALLOWED_LATENESS_SECONDS, days: int = 7, n: int = TOP_N):
+    """Start the trending stream: for each day with events, the ``n`` products with
+    most distinct users on it and the ``days`` - 1 days before it, in ``output_path``.
+
+    A user who rated a product counts on each day until they rate it again or ``days``
+    days are over, so each day's users are counted once, without a set of users.
+    """
+
+    def partial(events: DataFrame) -> DataFrame:
+        day = (_day_of_hour().cast("bigint") * 86400).alias("window_key")
+        return events.select(day, "ProductId", "UserId").distinct()
+
+    def total(partials: DataFrame) -> DataFrame:
+        seen = partials.select("window_key", "ProductId", "UserId").distinct()
+        again = F.lead("window_key").over(Window.partitionBy("ProductId", "UserId").orderBy("window_key"))
+        until = F.least(F.coalesce(again, F.col("window_key") + days * 86400), F.col("window_key") + days * 86400)
+        spans = seen.withColumn("until", until).groupBy("ProductId", "window_key", "until").agg(F.count(F.lit(1)).alias("n"))
+        each_day = F.explode(F.sequence("window_key", F.col("until") - 86400, F.lit(86400).cast("bigint"))).alias("window_key")
+        counts = spans.select("ProductId", "n", each_day).groupBy("window_key", "ProductId").agg(F.sum("n").alias("n_users"))
+        counts = counts.join(partials.select("window_key").distinct(), "window_key", "left_semi")
+        place = F.row_number().over(Window.partitionBy("window_key").orderBy(F.desc("n_users"), "ProductId"))
+        ranked = counts.withColumn("rank", place).where(F.col("rank") <= n)
+        return ranked.withColumn("day", F.date_from_unix_date(_day_of_hour()))
+
+    return _start_hourly_stream(messages, partial, total, f"{output_path.rstrip('/')}_users", output_path, checkpoint, trigger,
+                                lateness_seconds, days_back=days - 1)
+
+
 def emit_closed_hours(spark, hours_path: str, closed_path: str, batch_id: int, latest: dt.datetime, lateness_seconds: int) -> None:
     """Append to ``closed_path`` the hours that became final by this batch, in
     which the ``latest`` message arrived.
