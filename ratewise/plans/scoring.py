@@ -182,8 +182,9 @@ def recommend_requested_users(spark: SparkSession, root: str) -> DataFrame:
     return top_lists(bundle, requested_users(read_table(spark, root, "lookup_requests")))
 
 
-def predicted(bundle: ModelBundle, ratings: DataFrame) -> DataFrame:
-    """The model's ``prediction`` for each of ``ratings`` that it can score.
+def predicted(bundle: ModelBundle, ratings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The model's ``prediction`` for each of ``ratings`` that it can score, with the
+    columns ``keep`` of the ratings.
 
     Each dictionary meets its factors first, so the ratings are joined only twice.
     """
@@ -191,7 +192,7 @@ def predicted(bundle: ModelBundle, ratings: DataFrame) -> DataFrame:
     factors = bundle.item_factors.select(F.col("id").alias("item_index"), F.col("features").alias("_item"))
     items = bundle.item_dictionary.join(factors, "item_index")
     pairs = ratings.join(users, "UserId").join(items, "ProductId")
-    return pairs.select("UserId", "ProductId", "Score", "user_index", "item_index", dot(F.col("_user"), F.col("_item")).alias("prediction"))
+    return pairs.select("UserId", "ProductId", "Score", "user_index", "item_index", *keep, dot(F.col("_user"), F.col("_item")).alias("prediction"))
 
 
 def predict_clean(spark: SparkSession, root: str) -> DataFrame:

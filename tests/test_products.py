@@ -8,6 +8,7 @@ import pytest
 import compare
 from ratewise.operators.scoring import recommend
 from ratewise.plans import products
+from ratewise.sources.model_store import ModelBundle
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -58,3 +59,22 @@ def test_products_of_very_busy_users_count_in_full(spark):
     got = {(r.ProductId, r.rank): (r.other_product, r.n_common, r.closeness) for r in products.rated_together(ratings).collect()}
     assert len(got) == 150 * 5
     assert got["P003", 1] == ("P043", 3, 1.0) and got["P003", 2] == ("P080", 2, 2 / 3) and got["P149", 1] == ("P080", 2, 1.0)
+
+
+def test_new_products_are_scored_by_their_known_neighbours(spark):
+    draw = np.random.default_rng(8)
+    users, items = draw.normal(size=(12, 3)).astype(np.float32), draw.normal(size=(9, 3)).astype(np.float32)
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    factors = [table([(i, x.tolist()) for i, x in enumerate(side)], "id int, features array<float>") for side in (users[:11], items)]
+    people = table([(i, f"U{i}") for i in range(12)], "user_index int, UserId string")  # the last has no vector
+    bundle = ModelBundle(people, table([(i, f"P{i}") for i in range(9)], "item_index int, ProductId string"), *factors, "v1")
+    near = {f"new{k}": {int(i): float(draw.uniform(0.1, 1)) for i in draw.choice(9, 1 + k % 5, replace=False)} for k in range(8)}
+    placed = table([(new, f"P{i}", s) for new, of in near.items() for i, s in of.items()], "ProductId string, known_product string, similarity double")
+    got = {(r.UserId, r.rank): (r.ProductId, r.rating) for r in products.recommend_placed(placed, bundle).collect()}
+    vectors = {new: sum(s * items[i].astype(float) for i, s in of.items()) / sum(of.values()) for new, of in near.items()}
+    assert len(got) == 11 * 5
+    for u in range(11):
+        best = sorted(((float(users[u].astype(float) @ v), new) for new, v in vectors.items()), reverse=True)[:5]
+        for rank, (rating, new) in enumerate(best, 1):
+            assert got[f"U{u}", rank] == (new, pytest.approx(rating, abs=1e-9))
+    assert products.recommend_placed(placed.limit(0), bundle).isEmpty()
