@@ -2,6 +2,7 @@
 save and load, the grid report, a full training run, and recovery of planted
 low-rank ratings."""
 
+import datetime as dt
 import os
 import random
 
@@ -11,6 +12,7 @@ from ratewise.config import TrainConfig
 from ratewise.operators import als as alsops
 from ratewise.operators.scoring import predict_pairs
 from ratewise.plans import training
+from ratewise.plans.backtest import backtest
 from ratewise.sources.model_store import latest_complete_version, load_bundle
 
 SMALL = TrainConfig(ranks=(2, 4), reg_params=(0.1,), num_folds=2, max_iter=5, num_blocks=2)
@@ -161,3 +163,23 @@ def test_scoring_gets_the_chosen_model(spark, data_dir, scratch):
     serving = load_bundle(spark, latest_complete_version(spark, f"{scratch}/serving"))
     expected = load_bundle(spark, latest_complete_version(spark, f"{scratch}/new") if result.chosen == "trained" else root)
     assert serving.user_factors.count() == expected.user_factors.count()
+
+
+def test_backtest_sees_only_the_past(spark):
+    year = lambda y: int(dt.datetime(y, 6, 1, tzinfo=dt.timezone.utc).timestamp())
+    users, items = range(8), range(8)
+    # Ratings made up for the test.
+    taste = lambda u, p: 1 + (u % 4) * (1 + p % 3) / 3
+    rows = [(f"U{u}", f"P{p}", str(taste(u, p)), year(2001)) for u in users for p in items if (u + p) % 5]
+    rows += [(f"U{u}", f"P{p}", str(taste(u, p)), year(2003)) for u in users for p in items if (u + p) % 5 == 0]
+    # Rated again later: the first year must keep its own score.
+    rows += [("U0", "P1", "99", year(2003)), ("U0", "new", "3", year(2003)), ("U0", "P1", "3", None), ("U0", "P2", "3", 2**60)]
+    reviews = spark.createDataFrame(rows, "UserId string, ProductId string, Score string, Time long")
+    config = TrainConfig(num_blocks=2)
+    first, second = backtest(reviews.where("Score <> '99'"), config).orderBy("year").collect()
+    n_train = sum((u + p) % 5 > 0 for u in users for p in items)
+    assert tuple(first) == (2001, 0, n_train, 0, None, None)
+    assert tuple(second)[:4] == (2003, n_train, 64 - n_train + 1, 64 - n_train)
+    assert second.rmse_model < second.rmse_mean / 2
+    again = backtest(reviews, config).where("year = 2003").first()
+    assert again.n_scored == second.n_scored + 1 and again.rmse_mean > 20
