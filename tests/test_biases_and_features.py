@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+import compare
 from ratewise.operators.biases import SHRINKAGE, fit_biases, predict_by_biases
 from ratewise.operators.profiles import rating_features
-from ratewise.plans import features
+from ratewise.plans import features, ratings, training
 
 
 def exact_levels(rows, mean):
@@ -24,8 +25,8 @@ def test_biases_match_a_direct_solve(spark, share):
     user, item = draw.normal(size=60), draw.normal(size=40)
     rows = [(f"U{i}", f"P{k}", float(np.float32(3 + user[i] + item[k]))) for i in range(60) for k in range(40) if i == 0 or draw.random() < share]
     mean = float(np.mean([s for _, _, s in rows]))
-    ratings = spark.createDataFrame(rows, "UserId string, ProductId string, Score float")
-    levels = fit_biases(ratings, mean).cache()
+    rated = spark.createDataFrame(rows, "UserId string, ProductId string, Score float")
+    levels = fit_biases(rated, mean).cache()
     got = {(r.kind, r.label): r.level for r in levels.collect()}
     want = exact_levels(rows, mean)
     assert got.keys() == want.keys() and max(abs(got[x] - want[x]) for x in want) < 1e-5
@@ -36,6 +37,14 @@ def test_biases_match_a_direct_solve(spark, share):
     assert abs(found["U0", "P1"] - (want["user", "U0"] + want["item", "P1"] - mean)) < 2e-5
 
 
+def test_levels_of_the_training_ratings(spark, data_dir):
+    root = f"{data_dir}/odd"
+    rows = compare.duck(root).execute(f"SELECT UserId, ProductId, Score FROM ({ratings.SPLIT_RATINGS_SQL}) WHERE is_train AND isfinite(Score)").fetchall()
+    want = exact_levels(rows, float(np.mean([s for _, _, s in rows]))) if rows else {}
+    got = {(r.kind, r.label): r.level for r in training.fit_rating_biases(spark, root).collect()}
+    assert got == {x: pytest.approx(level, abs=1e-5) for x, level in want.items()}
+
+
 def test_biases_without_ratings_or_differences(spark):
     schema = "UserId string, ProductId string, Score float"
     assert fit_biases(spark.createDataFrame([], schema), 0.0).isEmpty()
