@@ -61,6 +61,28 @@ def test_products_of_very_busy_users_count_in_full(spark):
     assert got["P003", 1] == ("P043", 3, 1.0) and got["P003", 2] == ("P080", 2, 2 / 3) and got["P149", 1] == ("P080", 2, 1.0)
 
 
+@pytest.mark.parametrize("heavy_user", [0, 3, 8, 1000])
+def test_related_products_do_not_depend_on_who_is_heavy(spark, heavy_user):
+    draw = np.random.default_rng(3)
+    rated = {f"u{i}": set(draw.choice(30, 1 + i % 12, replace=False).tolist()) for i in range(40)}
+    ratings = spark.createDataFrame([(u, f"P{k:02d}") for u, own in rated.items() for k in own], "UserId string, ProductId string")
+    raters = {k: {u for u, own in rated.items() if k in own} for k in range(30)}
+    want = {}
+    for a in range(30):
+        near = [(-len(raters[a] & raters[b]) / len(raters[a] | raters[b]), b) for b in range(30) if a != b and len(raters[a] & raters[b]) > 1]
+        want |= {(f"P{a:02d}", k + 1): (f"P{b:02d}", len(raters[a] & raters[b]), -c) for k, (c, b) in enumerate(sorted(near)[:5])}
+    got = products.rated_together(ratings, heavy_user=heavy_user).collect()
+    assert {(r.ProductId, r.rank): (r.other_product, r.n_common, r.closeness) for r in got} == want
+
+
+def test_one_user_with_very_many_products_keeps_the_job_small(spark):
+    # 200,000 products of one user are 20 billion pairs, of which two users share one.
+    ratings = spark.range(200_000).selectExpr("'busy' AS UserId", "concat('P', id) AS ProductId")
+    ratings = ratings.union(spark.createDataFrame([("other", "P7"), ("other", "P9")], ratings.schema))
+    got = products.rated_together(ratings).collect()
+    assert sorted((r.ProductId, r.rank, r.other_product, r.n_common, r.closeness) for r in got) == [("P7", 1, "P9", 2, 1.0), ("P9", 1, "P7", 2, 1.0)]
+
+
 def test_new_products_are_scored_by_their_known_neighbours(spark):
     draw = np.random.default_rng(8)
     users, items = draw.normal(size=(12, 3)).astype(np.float32), draw.normal(size=(9, 3)).astype(np.float32)
