@@ -61,6 +61,19 @@ def test_products_of_very_busy_users_count_in_full(spark):
     assert got["P003", 1] == ("P043", 3, 1.0) and got["P003", 2] == ("P080", 2, 2 / 3) and got["P149", 1] == ("P080", 2, 1.0)
 
 
+def test_comparing_products_shuffles_no_copies_of_their_words(spark, capsys):
+    reviews = spark.createDataFrame([(f"P{i}", f"tea {i % 3} cup {i % 5}") for i in range(20)], "ProductId string, Text string")
+    products.similar_known_products(reviews, reviews.where("ProductId < 'P15'").select("ProductId"), block=4).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # of the best few, to rank them
+
+
+def test_words_of_a_product_with_many_reviews_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(products, "PRODUCT_REVIEWS", 10)
+    reviews = spark.createDataFrame([("P1", f"Tea tea {i}") for i in range(95)] + [("P2", "tea")], "ProductId string, Text string")
+    got = {(r.ProductId, r.word): r.n for r in products.product_words(reviews).collect()}
+    assert got == {("P1", "tea"): 190, ("P2", "tea"): 1} | {("P1", str(i)): 1 for i in range(95)}
+
+
 @pytest.mark.parametrize("heavy_user", [0, 3, 8, 1000])
 def test_related_products_do_not_depend_on_who_is_heavy(spark, heavy_user):
     draw = np.random.default_rng(3)
