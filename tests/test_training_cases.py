@@ -3,13 +3,16 @@ save and load, the grid report, a full training run, and recovery of planted
 low-rank ratings."""
 
 import datetime as dt
+import glob
 import os
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
 from ratewise.config import TrainConfig
 from ratewise.operators import als as alsops
+from ratewise.operators import split
 from ratewise.operators.scoring import predict_pairs
 from ratewise.plans import training
 from ratewise.plans.backtest import backtest
@@ -183,3 +186,31 @@ def test_backtest_sees_only_the_past(spark):
     assert second.rmse_model < second.rmse_mean / 2
     again = backtest(reviews, config).where("year = 2003").first()
     assert again.n_scored == second.n_scored + 1 and again.rmse_mean > 20
+
+
+def test_tuning_agrees_with_mllib_and_frees_its_shuffle_files(spark, monkeypatch):
+    from ratewise.operators import alternating
+
+    # Some users and products have more ratings than this, some more than the rank.
+    monkeypatch.setattr(alternating, "_AT_ONCE", 13)
+    config = TrainConfig(ranks=(3, 16), reg_params=(0.05, 0.5), num_folds=2, max_iter=6, num_blocks=2)
+    data = training.PreparedData(_reviews(spark, n_users=60), config)
+    # Spark names its shuffle files by the number of the shuffle.
+    local = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*"))
+    before = files()
+    tuned, rows = training.tune(data, config)
+    # Starting a fit leaves a few files, its iterations none.
+    assert len(files() - before) < 200
+    folds = split.assign_folds(data.train, 2, config.seed).persist()
+    for rank, reg, error in rows:
+        expected = 0.0
+        for fold in range(2):
+            model = alsops.fit_als(folds.where(F.col("fold") != fold), rank, reg, 6, num_blocks=2)
+            expected += alsops.rmse(model.transform(folds.where(F.col("fold") == fold))).first().rmse / 2
+        assert abs(error - expected) < 1e-4
+    rank, reg, _ = min(rows, key=lambda r: r[2])
+    expected = {(r.side, r.id): r.features for r in alsops.factor_rows(alsops.fit_als(data.train, rank, reg, 6, num_blocks=2)).collect()}
+    found = {(r.side, r.id): r.features for r in alsops.factor_rows(tuned.bestModel).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(a - b) < 1e-4 for key in found for a, b in zip(found[key], expected[key]))
