@@ -33,6 +33,20 @@ def _reviews(spark, n_users=30, n_items=20, seed=5):
     return spark.createDataFrame(rows, "review_id long, ProductId string, UserId string, Score string, Time long")
 
 
+def _shuffle_files(spark):
+    # Spark names its shuffle files by the number of the shuffle.
+    local = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    return set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*"))
+
+
+def test_preparing_ratings_frees_its_shuffle_files(spark):
+    reviews = _reviews(spark)
+    before = _shuffle_files(spark)
+    data = training.PreparedData(reviews, SMALL)
+    assert not _shuffle_files(spark) - before
+    assert data.train.count() + data.test.count() == reviews.count()
+
+
 def test_fit_is_deterministic_and_shaped(spark):
     data = training.PreparedData(_reviews(spark), SMALL)
     a = alsops.fit_als(data.train, rank=3, reg_param=0.1, max_iter=5, num_blocks=2)
@@ -195,13 +209,10 @@ def test_tuning_agrees_with_mllib_and_frees_its_shuffle_files(spark, monkeypatch
     monkeypatch.setattr(alternating, "_AT_ONCE", 13)
     config = TrainConfig(ranks=(3, 16), reg_params=(0.05, 0.5), num_folds=2, max_iter=6, num_blocks=2)
     data = training.PreparedData(_reviews(spark, n_users=60), config)
-    # Spark names its shuffle files by the number of the shuffle.
-    local = spark.conf.get("spark.local.dir", tempfile.gettempdir())
-    files = lambda: set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*"))
-    before = files()
+    before = _shuffle_files(spark)
     tuned, rows = training.tune(data, config)
     # Starting a fit leaves a few files, its iterations none.
-    assert len(files() - before) < 200
+    assert len(_shuffle_files(spark) - before) < 200
     folds = split.assign_folds(data.train, 2, config.seed).persist()
     for rank, reg, error in rows:
         expected = 0.0
