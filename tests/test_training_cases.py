@@ -151,6 +151,17 @@ def test_lists_of_a_new_model(spark, data_dir):
     assert all(r.n_hits <= min(5, r.n_relevant) for r in precision_at_k(spark, root, config).collect())
 
 
+def test_ranking_is_judged_by_what_its_own_training_held_out(spark, data_dir):
+    from ratewise.plans.ratings import prepare_training_ratings
+
+    root = os.path.join(data_dir, "sf0.001")
+    config = TrainConfig(ranks=(2,), reg_params=(0.1,), num_folds=2, max_iter=1, num_blocks=2, train_percent=50)
+    ratings = split.split_ratings(prepare_training_ratings(spark, root), config.seed, config.train_percent)
+    relevant = ratings.where("NOT is_train AND Score >= 4").groupBy("UserId").count()
+    quality = training.precision_at_k(spark, root, config)
+    assert {tuple(r) for r in quality.select("UserId", "n_relevant").collect()} == {tuple(r) for r in relevant.collect()}
+
+
 def test_the_better_model_is_chosen(spark):
     from ratewise.plans.training import compare_models
     from ratewise.sources.model_store import ModelBundle
